@@ -113,3 +113,17 @@ def parse_extract_date(items: DataFrame) -> DataFrame:
     """``sheet_id, item_id, extract_date_raw, extract_date``; unparseable text gives null."""
     return items.select("sheet_id", "item_id", "extract_date_raw",
                         strict_date("extract_date_raw").alias("extract_date"))
+
+
+def clean_cells(rows: DataFrame) -> DataFrame:
+    """Trim the text cells present in ``rows`` (empty becomes null); other columns unchanged."""
+    return rows.select(*[clean_cell(c).alias(c) if c in TRIMMED_CELLS else F.col(c)
+                         for c in rows.columns])
+
+
+def sheet_item_counts(catalog: DataFrame, items: DataFrame) -> DataFrame:
+    """Per catalog workbook: ``sheet_id, sheet_name, modified_date, items`` (0 when none)."""
+    counts = items.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("items"))
+    return (catalog.join(counts, "sheet_id", "left")
+            .select("sheet_id", "sheet_name", "modified_date",
+                    F.coalesce("items", F.lit(0)).cast("long").alias("items")))

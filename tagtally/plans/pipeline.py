@@ -8,7 +8,8 @@ run ended.
 Every output is written to a fresh staging folder and published by renaming it into place, so a
 reader sees the previous output or the new one, never a half-written folder. A published output
 carries a fingerprint of its inputs and parameters; a rerun with ``resume=True`` reuses an output
-only when the fingerprint matches and redoes everything after the first step that does not. The
+only when the fingerprint (input files with their sizes and times, the input plans and the
+parameters) matches and redoes everything after the first step that does not. The
 replaced version is moved under ``_replaced/`` rather than deleted. Directory renames are atomic
 on HDFS and local file systems; object stores need a table format with atomic commits instead.
 """
@@ -111,10 +112,11 @@ class KeywordRun:
     # -- bookkeeping -------------------------------------------------------------------------------
     def _input_fingerprint(self) -> str:
         j = self.job
-        files = []
+        files, plans = [], []
         for df in (j.sheet_files, j.listings, j.stopwords, j.lexicon):
             files += df.inputFiles()
-        text = f"limit={j.limit}|" + self.fs.signature(files)
+            plans.append(str(df.semanticHash()))
+        text = f"limit={j.limit}|{','.join(plans)}|" + self.fs.signature(files)
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
     def _step_fingerprint(self, step: str) -> str:
