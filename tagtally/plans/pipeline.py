@@ -124,7 +124,7 @@ class KeywordRun:
         return self._fingerprint
 
     def _marker(self, path: str, fp: str) -> str:
-        return f"{path}/_fingerprint={fp}"
+        return f"{path}/_fingerprint-{fp}"
 
     def _reusable(self, names: list[str], fp: str) -> bool:
         return self.resume and all(
