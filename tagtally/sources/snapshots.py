@@ -26,7 +26,14 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def save_snapshot(df: DataFrame, path: str, partition_by: str | None = "sheet_id") -> None:
-    """Write ``df`` as Parquet under ``path``, partitioned by ``partition_by``, replacing it."""
+    """Write ``df`` as Parquet under ``path``, partitioned by ``partition_by``, replacing it.
+
+    Rows are first rebalanced on the partition column, so each task writes few sheet folders
+    instead of one file per task and sheet; adaptive execution coalesces small partitions and
+    splits a skewed sheet over several tasks, with no sampling pass over the input.
+    """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
