@@ -11,11 +11,12 @@ from tagtally.functions.joins import fits_broadcast, spread_small_input
 from tagtally.operators.items import ItemLoad, load_items
 from tagtally.operators.matching import keyword_pairs, match_lexicon
 from tagtally.operators.words import TEXT_FIELDS, extract_words, item_word_sets, union_fields
-from tagtally.sources.catalog import FILES_SCHEMA, sheet_catalog
+from tagtally.sources.catalog import FILES_SCHEMA, list_workbook_files, sheet_catalog
 from tagtally.sources.lexicon import read_lexicon
 from tagtally.sources.listings import read_listings
 from tagtally.sources.stopwords import read_stopwords
 from tagtally.sources.tables import read_table
+from tagtally.sources.workbooks import read_workbooks
 
 VARIANT_SCHEMA = StructType([StructField("group_name", StringType()),
                              StructField("spelling", StringType())])
@@ -62,6 +63,20 @@ class KeywordJob:
                    variants=read_table(spark, path["variants"], VARIANT_SCHEMA, trusted=True),
                    limit=limit)
 
+    @classmethod
+    def from_workbooks(cls, spark: SparkSession, folder: str, lexicon: DataFrame,
+                       stopwords: DataFrame, variants: DataFrame | None = None,
+                       limit: int | None = None) -> "KeywordJob":
+        """Inputs from a folder of item workbooks, decoded on the executors.
+
+        The folder listing gives the catalog; only the workbooks the catalog keeps (all, or the
+        first ``limit``) are opened.
+        """
+        job = cls(spark, sheet_files=list_workbook_files(spark, folder), listings=None,
+                  stopwords=stopwords, lexicon=lexicon, variants=variants, limit=limit)
+        job.listings = read_workbooks(spark, folder, catalog=job.catalog)
+        return job
+
     # -- sizes of the small sides, checked once ------------------------------------------------
     @cached_property
     def stopwords_small(self) -> bool:

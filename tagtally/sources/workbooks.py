@@ -1,0 +1,458 @@
+"""Spreadsheet workbooks (``.xlsx``) as a Spark source and sink.
+
+Item exports arrive as workbooks: a title row, a header row, then one product per row. The reader
+lists the folder with the binary-file source and decodes each workbook's first sheet on the
+executors (``mapInPandas``), by a declared schema and header names, so a folder of thousands of
+workbooks is read in parallel and only rows, never file bytes, leave the tasks. A workbook is not
+splittable, but a sheet holds at most :data:`MAX_SHEET_ROWS` rows, which bounds the work and the
+memory of any one task.
+
+The codec covers what exports contain: shared and inline strings, numbers, booleans, error cells
+(read as null) and the ``_xHHHH_`` escapes of control characters. Formulas are read by their
+cached value. Dates stored as serial numbers are read as numbers (a text column shows the serial).
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import uuid
+import zipfile
+from collections.abc import Iterable, Iterator, Sequence
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from tagtally.functions.joins import maybe_broadcast
+from tagtally.sources.catalog import LOCK_PREFIX, WORKBOOK_SUFFIX
+from tagtally.sources.listings import LISTING_SCHEMA
+
+#: Header cells of an item workbook and the listing column each one fills. A header may also be
+#: spelled as the column name itself.
+LISTING_HEADERS = {
+    "Category": "category",
+    "Brand": "brand",
+    "Retailer": "retailer",
+    "Style Name": "style_name",
+    "Color": "color",
+    "Currency": "currency",
+    "Original Price": "original_price",
+    "Markdown (%)": "markdown_pct",
+    "extractDate": "extract_date_raw",
+    "Product Description": "product_description",
+}
+
+#: Rows above the header row in an item export (its title row).
+TITLE_ROWS = 1
+
+#: The most rows one worksheet can hold.
+MAX_SHEET_ROWS = 1_048_576
+
+#: Rows per pandas batch handed back to Spark while a workbook is decoded.
+BATCH_ROWS = 10_000
+
+_M = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_R = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_CELL_REF = re.compile(r"([A-Z]+)")
+_KEY_COLUMNS = ("sheet_name", "row_index")
+
+
+# -- decoding -------------------------------------------------------------------------------------
+
+def _unescape(text: str) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text) if "_x" in text else text
+
+
+def _rich_text(node) -> str:
+    """Text of a shared-string item or an inline string: plain text plus every run, no phonetics."""
+    parts = []
+    for child in node:
+        if child.tag == f"{_M}t":
+            parts.append(child.text or "")
+        elif child.tag == f"{_M}r":
+            t = child.find(f"{_M}t")
+            parts.append((t.text or "") if t is not None else "")
+    return _unescape("".join(parts))
+
+
+def _column_number(ref: str) -> int:
+    """0-based column of a cell reference such as ``AB12``."""
+    n = 0
+    for ch in _CELL_REF.match(ref).group(1):
+        n = n * 26 + ord(ch) - 64
+    return n - 1
+
+
+def _first_sheet_part(zf: zipfile.ZipFile) -> str:
+    workbook = ET.fromstring(zf.read("xl/workbook.xml"))
+    first = workbook.find(f"{_M}sheets/{_M}sheet")
+    if first is None:
+        raise ValueError("workbook has no sheet")
+    rid = first.get(f"{_R}id")
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels if r.get("Id") == rid)
+    return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+
+
+def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in zf.namelist():
+        return []
+    out = []
+    for _, node in ET.iterparse(zf.open("xl/sharedStrings.xml")):
+        if node.tag == f"{_M}si":
+            out.append(_rich_text(node))
+            node.clear()
+    return out
+
+
+def _cell_value(cell, shared: list[str]):
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        node = cell.find(f"{_M}is")
+        return _rich_text(node) if node is not None else None
+    v = cell.find(f"{_M}v")
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind in ("str", "d"):
+        return _unescape(v.text)
+    if kind == "b":
+        return v.text == "1"
+    if kind == "e":
+        return None
+    return float(v.text)
+
+
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, object]]]:
+    """``(sheet row number, {column: value})`` for every row element of the first worksheet.
+
+    Rows are streamed and dropped once read, so memory holds one row plus the shared strings.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        shared = _shared_strings(zf)
+        parent = None
+        last = 0
+        for event, node in ET.iterparse(zf.open(_first_sheet_part(zf)), events=("start", "end")):
+            if event == "start":
+                if node.tag == f"{_M}sheetData":
+                    parent = node
+                continue
+            if node.tag != f"{_M}row":
+                continue
+            number = int(node.get("r") or last + 1)
+            cells, col = {}, -1
+            for cell in node.iter(f"{_M}c"):
+                ref = cell.get("r")
+                col = _column_number(ref) if ref else col + 1
+                value = _cell_value(cell, shared)
+                if value is not None:
+                    cells[col] = value
+            last = number
+            yield number, cells
+            if parent is not None:
+                parent.remove(node)
+
+
+def _number_text(value: float) -> str:
+    return str(int(value)) if value.is_integer() and abs(value) < 1e15 else repr(value)
+
+
+def _as_text(value):
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, float):
+        return _number_text(value)
+    return value
+
+
+def _as_number(value):
+    if isinstance(value, bool):
+        return float(value)
+    if isinstance(value, float):
+        return value
+    try:
+        return float(value.strip())
+    except ValueError:
+        return None
+
+
+def _converter(data_type):
+    if isinstance(data_type, StringType):
+        return _as_text
+    if isinstance(data_type, DoubleType):
+        return _as_number
+    if isinstance(data_type, (IntegerType, LongType)):
+        def to_int(value):
+            number = _as_number(value)
+            return int(number) if number is not None and number.is_integer() else None
+        return to_int
+    if isinstance(data_type, BooleanType):
+        return lambda value: value if isinstance(value, bool) else None
+    raise TypeError(f"unsupported workbook column type {data_type.simpleString()}")
+
+
+def decode_workbook(content: bytes, name: str, schema: StructType,
+                    headers: dict[str, str] | None = None, skip: int = TITLE_ROWS,
+                    required: Sequence[str] | None = None) -> Iterator[tuple]:
+    """Rows ``(row_index, cell, ...)`` of a workbook's first sheet, cells in ``schema`` order.
+
+    The first row element below ``skip`` rows is the header; each header names a schema column
+    directly or through ``headers``. ``row_index`` is the 1-based position below the header: a
+    position with no row element is a wholly blank row, trailing blank rows are not rows. A
+    required column (default: all of ``schema``) missing from the header fails, naming ``name``.
+    """
+    alias = {**{f.name: f.name for f in schema.fields}, **(headers or {})}
+    rows = sheet_rows(content)
+    header_row, header = None, {}
+    for number, cells in rows:
+        if number > skip:
+            header_row = number
+            header = {col: alias.get(str(_as_text(v)).strip()) for col, v in cells.items()}
+            break
+    found = {column: col for col, column in header.items() if column is not None}
+    needed = list(required) if required is not None else schema.fieldNames()
+    missing = [c for c in needed if c not in found]
+    if missing:
+        raise ValueError(f"{name}: missing required column(s) {', '.join(missing)}")
+    plan = [(found.get(f.name), _converter(f.dataType)) for f in schema.fields]
+    blank = tuple(None for _ in plan)
+    position = 0
+    for number, cells in rows:
+        index = number - header_row
+        if index > MAX_SHEET_ROWS:
+            raise ValueError(f"{name}: more rows than a worksheet can hold")
+        while position < index - 1:
+            position += 1
+            yield (position, *blank)
+        position = index
+        yield (index, *[convert(cells[col]) if col in cells else None for col, convert in plan])
+
+
+def _pandas_column(values: list, data_type) -> pd.Series:
+    if isinstance(data_type, IntegerType):
+        return pd.Series(values, dtype="Int32")
+    if isinstance(data_type, LongType):
+        return pd.Series(values, dtype="Int64")
+    if isinstance(data_type, DoubleType):
+        return pd.Series(values, dtype="float64")
+    if isinstance(data_type, BooleanType):
+        return pd.Series(values, dtype="boolean")
+    return pd.Series(values, dtype="object")
+
+
+def _frame(name: str, rows: list[tuple], out: StructType) -> pd.DataFrame:
+    columns = list(zip(*rows))
+    data = {"sheet_name": pd.Series([name] * len(rows), dtype="object"),
+            "row_index": pd.Series(columns[0], dtype="Int32")}
+    for field, values in zip(out.fields[2:], columns[1:]):
+        data[field.name] = _pandas_column(list(values), field.dataType)
+    return pd.DataFrame(data)
+
+
+def _decoder(cells: StructType, out: StructType, headers, skip, required):
+    def decode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in zip(batch["sheet_name"], batch["content"]):
+                buffer = []
+                for row in decode_workbook(bytes(content), name, cells, headers, skip, required):
+                    buffer.append(row)
+                    if len(buffer) >= BATCH_ROWS:
+                        yield _frame(name, buffer, out)
+                        buffer = []
+                if buffer:
+                    yield _frame(name, buffer, out)
+    return decode
+
+
+def read_workbooks(spark: SparkSession, folder: str, schema: StructType = LISTING_SCHEMA,
+                   headers: dict[str, str] | None = None, skip: int = TITLE_ROWS,
+                   required: Sequence[str] | None = None,
+                   catalog: DataFrame | None = None) -> DataFrame:
+    """Rows of every item workbook in ``folder``: ``sheet_name, row_index`` and the cells.
+
+    ``schema`` declares the output: its first two fields are the key columns, the rest are read
+    from the sheet by header (``headers`` defaults to :data:`LISTING_HEADERS` for the listing
+    schema). Lock files, empty files and other extensions are skipped. With ``catalog``, only
+    workbooks named there are opened, so a limited load never decodes the others.
+    """
+    if headers is None and schema == LISTING_SCHEMA:
+        headers = LISTING_HEADERS
+    cells = StructType([f for f in schema.fields if f.name not in _KEY_COLUMNS])
+    out = StructType([StructField("sheet_name", StringType()),
+                      StructField("row_index", IntegerType()), *cells.fields])
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{WORKBOOK_SUFFIX}")
+             .load(folder)
+             .select(F.substring_index("path", "/", -1).alias("sheet_name"), "length", "content")
+             .where(~F.col("sheet_name").startswith(LOCK_PREFIX) & (F.col("length") > 0)))
+    if catalog is not None:
+        files = files.join(maybe_broadcast(catalog.select("sheet_name")), "sheet_name", "left_semi")
+    rows = files.select("sheet_name", "content").mapInPandas(
+        _decoder(cells, out, headers, skip, required), out)
+    return rows.select(*schema.fieldNames())
+
+
+# -- encoding -------------------------------------------------------------------------------------
+
+_CONTENT_TYPES = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+    '<Default Extension="rels" '
+    'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+    '<Default Extension="xml" ContentType="application/xml"/>'
+    '<Override PartName="/xl/workbook.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+    '<Override PartName="/xl/worksheets/sheet1.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+    '<Override PartName="/xl/sharedStrings.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sharedStrings+xml"/>'
+    '</Types>')
+_PACKAGE_RELS = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
+    'relationships/officeDocument" Target="xl/workbook.xml"/></Relationships>')
+_WORKBOOK_RELS = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
+    'relationships/worksheet" Target="worksheets/sheet1.xml"/>'
+    '<Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
+    'relationships/sharedStrings" Target="sharedStrings.xml"/></Relationships>')
+
+
+def _xml_text(text: str) -> str:
+    text = _NEEDS_ESCAPE.sub(lambda m: "_x005F_" if m.group(0) == "_" else f"_x{ord(m.group(0)):04X}_",
+                             text)
+    return (text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
+            .replace("\r", "&#13;").replace('"', "&quot;"))
+
+
+def _column_letters(col: int) -> str:
+    letters = ""
+    col += 1
+    while col:
+        col, rem = divmod(col - 1, 26)
+        letters = chr(65 + rem) + letters
+    return letters
+
+
+def encode_workbook(header: Sequence[str], rows: Iterable[tuple[int, Sequence]],
+                    title: str | None = None, sheet: str = "Sheet1") -> bytes:
+    """An ``.xlsx`` file: an optional title row, the header, then each ``(position, values)``.
+
+    A row is placed ``position`` rows below the header; ``None`` values are empty cells, text is
+    kept exactly (padding, line breaks, control characters), numbers are written exactly.
+    """
+    strings: dict[str, int] = {}
+
+    def shared(text: str) -> int:
+        return strings.setdefault(text, len(strings))
+
+    def cells(number: int, values: Sequence) -> str:
+        out = []
+        for col, value in enumerate(values):
+            ref = f"{_column_letters(col)}{number}"
+            if value is None:
+                continue
+            if isinstance(value, bool):
+                out.append(f'<c r="{ref}" t="b"><v>{int(value)}</v></c>')
+            elif isinstance(value, (int, float)):
+                number_value = float(value)
+                if number_value != number_value or number_value in (float("inf"), float("-inf")):
+                    out.append(f'<c r="{ref}" t="e"><v>#NUM!</v></c>')
+                else:
+                    out.append(f'<c r="{ref}"><v>{repr(number_value)}</v></c>')
+            else:
+                out.append(f'<c r="{ref}" t="s"><v>{shared(str(value))}</v></c>')
+        return f'<row r="{number}">{"".join(out)}</row>'
+
+    body = []
+    header_row = 1
+    if title is not None:
+        body.append(cells(1, [title]))
+        header_row = 2
+    body.append(cells(header_row, list(header)))
+    for position, values in sorted(rows, key=lambda r: r[0]):
+        if position < 1 or position > MAX_SHEET_ROWS - header_row:
+            raise ValueError(f"row position {position} does not fit a worksheet")
+        body.append(cells(header_row + position, values))
+    sheet_xml = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+                 f'<worksheet xmlns="{_M[1:-1]}"><sheetData>{"".join(body)}</sheetData></worksheet>')
+    sst = "".join(f'<si><t xml:space="preserve">{_xml_text(s)}</t></si>' for s in strings)
+    strings_xml = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+                   f'<sst xmlns="{_M[1:-1]}" count="{len(strings)}" uniqueCount="{len(strings)}">'
+                   f'{sst}</sst>')
+    workbook_xml = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+                    f'<workbook xmlns="{_M[1:-1]}" xmlns:r="{_R[1:-1]}"><sheets>'
+                    f'<sheet name="{_xml_text(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>')
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
+        zf.writestr("_rels/.rels", _PACKAGE_RELS)
+        zf.writestr("xl/workbook.xml", workbook_xml)
+        zf.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
+        zf.writestr("xl/worksheets/sheet1.xml", sheet_xml)
+        zf.writestr("xl/sharedStrings.xml", strings_xml)
+    return buffer.getvalue()
+
+
+def _put_file(folder: str, name: str, data: bytes) -> None:
+    """Write ``folder/name`` through a temporary name, so a retried task leaves one whole file."""
+    from pyarrow import fs as pafs
+
+    filesystem, root = pafs.FileSystem.from_uri(folder) if "://" in folder else (
+        pafs.LocalFileSystem(), folder)
+    filesystem.create_dir(root, recursive=True)
+    staging = f"{root}/.{name}.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(staging) as out:
+        out.write(data)
+    filesystem.move(staging, f"{root}/{name}")
+
+
+def write_workbooks(df: DataFrame, folder: str, name_col: str = "sheet_name",
+                    position_col: str | None = "row_index", columns: Sequence[str] | None = None,
+                    headers: dict[str, str] | None = None, title: str | None = "Items",
+                    order_cols: Sequence[str] | None = None) -> DataFrame:
+    """Write one workbook per ``name_col`` value into ``folder``; returns per-file row counts.
+
+    Lazy: the files are written when the returned ``sheet_name, rows`` frame is computed. Each
+    workbook is built by one task (``applyInPandas``), which a worksheet's row limit bounds.
+    ``position_col`` places each row; without it rows follow ``order_cols`` (descending first
+    column, then the rest) and take positions 1, 2, .... Repeated positions keep one row.
+    ``headers`` maps header text to column as in :func:`read_workbooks`.
+    """
+    cols = list(columns) if columns is not None else [
+        c for c in df.columns if c not in (name_col, position_col)]
+    header_of = {column: text for text, column in (headers or {}).items()}
+    header = [header_of.get(c, c) for c in cols]
+    order = list(order_cols or [])
+
+    def write(group: pd.DataFrame) -> pd.DataFrame:
+        name = str(group[name_col].iloc[0])
+        if position_col:
+            group = group.drop_duplicates(subset=[position_col])
+            positions = group[position_col].astype("int64").tolist()
+        else:
+            if order:
+                group = group.sort_values(order, ascending=[False] + [True] * (len(order) - 1),
+                                          kind="stable")
+            positions = list(range(1, len(group) + 1))
+        values = group[cols].astype(object).where(group[cols].notna(), None).values.tolist()
+        _put_file(folder.rstrip("/"), name, encode_workbook(header, zip(positions, values), title))
+        return pd.DataFrame({"sheet_name": [name], "rows": [len(positions)]})
+
+    return df.groupBy(name_col).applyInPandas(write, "sheet_name string, rows long")

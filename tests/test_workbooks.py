@@ -1,0 +1,186 @@
+"""The workbook source and sink: the codec on its own, then folders read and written by Spark."""
+
+from __future__ import annotations
+
+import io
+import os
+import zipfile
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+
+from tagtally.plans.inputs import KeywordJob
+from tagtally.sources.lexicon import LEXICON_HEADERS, read_lexicon_workbook
+from tagtally.sources.listings import LISTING_SCHEMA
+from tagtally.sources.stopwords import default_stopwords
+from tagtally.sources.workbooks import (
+    LISTING_HEADERS,
+    decode_workbook,
+    encode_workbook,
+    read_workbooks,
+    write_workbooks,
+)
+
+CELLS = StructType([StructField("name", StringType()), StructField("price", DoubleType()),
+                    StructField("qty", IntegerType())])
+
+# Made-up cell values for the tests: padding, line breaks, a bell character, a literal escape
+# lookalike, an emoji and markup characters must all survive the round trip.
+ODD_ROWS = [
+    (1, ["  padded\t", 12.5, 3]),
+    (2, ["line\nbreak\r\nand\rreturn", None, None]),
+    (4, ["bell\x07 and _x0041_ and 🙂 & <b>", 0.1 + 0.2, 7]),
+    (5, ["", 99999.0, None]),
+]
+
+
+def _decode(content: bytes, schema=CELLS, headers=None, skip=1):
+    return list(decode_workbook(content, "test.xlsx", schema, headers, skip))
+
+
+def test_codec_round_trip_keeps_every_cell():
+    content = encode_workbook(["name", "price", "qty"], ODD_ROWS, title="Export")
+    rows = _decode(content)
+    assert rows == [
+        (1, "  padded\t", 12.5, 3),
+        (2, "line\nbreak\r\nand\rreturn", None, None),
+        (3, None, None, None),
+        (4, "bell\x07 and _x0041_ and 🙂 & <b>", 0.1 + 0.2, 7),
+        (5, "", 99999.0, None),
+    ]
+
+
+def test_numbers_in_text_columns_and_text_in_number_columns():
+    content = encode_workbook(["name", "price", "qty"],
+                              [(1, [45388.0, " 4.5 ", "n/a"]), (2, [True, "x", 2.0])])
+    assert _decode(content, skip=0) == [(1, "45388", 4.5, None), (2, "TRUE", None, 2)]
+
+
+def test_headers_map_by_name_in_any_order():
+    content = encode_workbook(["Qty", "Item"], [(1, [2.0, "hat"])])
+    rows = _decode(content, headers={"Item": "name", "Qty": "qty"}, skip=0,
+                   schema=StructType([CELLS["name"], CELLS["qty"]]))
+    assert rows == [(1, "hat", 2)]
+
+
+def _handmade_workbook() -> bytes:
+    """A workbook as another writer lays it out: inline and rich strings, no cell references."""
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    sheet = (f'<worksheet xmlns="{main}"><sheetData>'
+             '<row><c t="inlineStr"><is><t>title</t></is></c></row>'
+             '<row><c t="inlineStr"><is><t>name</t></is></c><c t="inlineStr"><is><t>qty</t></is></c></row>'
+             '<row><c t="inlineStr"><is><r><t>two </t></r><r><t>runs</t></r></is></c><c><v>5</v></c></row>'
+             '<row r="5"><c r="B5" t="e"><v>#N/A</v></c><c r="A5" t="str"><v>formula</v></c></row>'
+             '</sheetData></worksheet>')
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                    '<sheet name="Data" sheetId="3" r:id="rId7"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels",
+                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    '<Relationship Id="rId7" Target="/xl/worksheets/data.xml"/></Relationships>')
+        zf.writestr("xl/worksheets/data.xml", sheet)
+    return buffer.getvalue()
+
+
+def test_decodes_inline_rich_and_unreferenced_cells():
+    schema = StructType([CELLS["name"], CELLS["qty"]])
+    assert _decode(_handmade_workbook(), schema=schema) == [
+        (1, "two runs", 5), (2, None, None), (3, "formula", None)]
+
+
+def test_missing_column_fails_naming_the_file():
+    content = encode_workbook(["name", "price"], [(1, ["a", 1.0])], title="t")
+    with pytest.raises(ValueError, match="test.xlsx: missing required column.*qty"):
+        _decode(content)
+
+
+# -- through Spark ----------------------------------------------------------------------------------
+
+# Made-up listing rows: padded cells, a wholly blank row, a gap in positions, a serial-number date.
+LISTING_ROWS = [
+    ("a.xlsx", 1, " Tops ", "Brand A", "Shop", "Floral Tunic", "blue", "USD", 20.0, 10.0,
+     "2024-04-06", "Floral lace tunic"),
+    ("a.xlsx", 2, None, None, None, None, None, None, None, None, None, None),
+    ("a.xlsx", 3, "Dresses", "Brand B", "Shop", "Lace Dress", "red", "usd", None, -5.0,
+     "45388", "lace\ncotton"),
+    ("b.xlsx", 1, "", "Brand A", "Shop", "Blue Top", None, "$", 99999.0, 150.0, "n/a", ""),
+    ("b.xlsx", 3, "Tops", "Brand C", "Shop", "Paisley Tunic", "pink", "EUR", 5.5, 0.0,
+     "2024-04-01 10:00:00", "paisley"),
+]
+
+
+def _listings(spark):
+    return spark.createDataFrame(LISTING_ROWS, LISTING_SCHEMA)
+
+
+def _write_folder(spark, folder, rows):
+    written = write_workbooks(rows, folder, headers=LISTING_HEADERS).collect()
+    for name, data in [("~$a.xlsx", b"lock"), ("empty.xlsx", b""), ("stray.csv", b"x,y\n")]:
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(data)
+    return written
+
+
+def test_folder_round_trip(spark, scratch):
+    folder = os.path.join(scratch, "workbooks")
+    written = _write_folder(spark, folder, _listings(spark))
+    assert sorted((r.sheet_name, r.rows) for r in written) == [("a.xlsx", 3), ("b.xlsx", 2)]
+    back = read_workbooks(spark, folder)
+    assert back.schema == LISTING_SCHEMA
+    # b.xlsx has no position 2, so it comes back as a wholly blank row.
+    expected = sorted(LISTING_ROWS + [("b.xlsx", 2) + (None,) * 10], key=lambda r: (r[0], r[1]))
+    assert sorted(tuple(r) for r in back.collect()) == expected
+
+
+def test_unreadable_header_fails_the_job_naming_the_file(spark, scratch):
+    folder = os.path.join(scratch, "broken")
+    rows = _listings(spark).drop("brand")
+    write_workbooks(rows, folder, headers=LISTING_HEADERS).collect()
+    with pytest.raises(Exception, match=r"[ab]\.xlsx: missing required column\(s\) brand"):
+        read_workbooks(spark, folder).collect()
+
+
+def test_items_from_workbooks_match_items_from_rows(spark, scratch):
+    folder = os.path.join(scratch, "export")
+    _write_folder(spark, folder, _listings(spark))
+    stopwords = default_stopwords(spark)
+    lexicon = spark.createDataFrame([("TUNIC", "Product", "Type")], "rev_word string, "
+                                    "main_tag string, sub_tag string")
+    from_files = KeywordJob.from_workbooks(spark, folder, lexicon, stopwords)
+    catalog = from_files.catalog.collect()
+    assert [(r.sheet_id, r.sheet_name) for r in catalog] == [(1, "a.xlsx"), (2, "b.xlsx")]
+    items = from_files.items.select("sheet_id", "item_id", "category", "style_name").collect()
+    assert sorted(tuple(r) for r in items) == [(1, 1, "Tops", "Floral Tunic"),
+                                               (1, 3, "Dresses", "Lace Dress"),
+                                               (2, 3, "Tops", "Paisley Tunic")]
+    limited = KeywordJob.from_workbooks(spark, folder, lexicon, stopwords, limit=1)
+    assert {r.sheet_id for r in limited.items.collect()} == {1}
+
+
+def test_lexicon_workbook(spark, scratch):
+    folder = os.path.join(scratch, "lexicon")
+    rows = spark.createDataFrame([("lexicon.xlsx", "TUNIC", "Product", "Type"),
+                                  ("lexicon.xlsx", "red", "Attributes", "Colour"),
+                                  ("lexicon.xlsx", "TUNIC", "Product", "Type")],
+                                 "sheet_name string, rev_word string, main_tag string, sub_tag string")
+    write_workbooks(rows, folder, position_col=None, headers=LEXICON_HEADERS, title=None).collect()
+    lexicon = read_lexicon_workbook(spark, f"{folder}/lexicon.xlsx")
+    assert lexicon.columns == ["rev_word", "main_tag", "sub_tag"]
+    assert sorted(tuple(r) for r in lexicon.collect()) == [
+        ("TUNIC", "Product", "Type"), ("TUNIC", "Product", "Type"), ("red", "Attributes", "Colour")]
+
+
+def test_listing_table_round_trip(spark, data_root, scratch):
+    """Every listing row of a workbook name survives being written as workbooks and read back."""
+    listings = spark.read.parquet(f"{data_root}/sf0.001/listings.parquet").select(
+        *LISTING_SCHEMA.fieldNames())
+    folder = os.path.join(scratch, "sf-workbooks")
+    write_workbooks(listings, folder, headers=LISTING_HEADERS).collect()
+    names = F.col("sheet_name")
+    expected = listings.where(names.endswith(".xlsx") & ~names.startswith("~$")).distinct()
+    back = read_workbooks(spark, folder)
+    assert back.exceptAll(expected).count() == 0
+    assert expected.exceptAll(back).count() == 0
