@@ -1,11 +1,12 @@
 """Running items-per-keyword counts while listing rows stream in.
 
 Each arriving row contributes its distinct (keyword, sub-tag) pairs. A stateful de-duplication on
-(workbook, position, keyword, sub-tag) makes repeated deliveries of a row count once, and a
-streaming aggregation keeps the counts. No watermark is set: late rows always count, so the
-de-duplication state grows with the number of distinct matched pairs; use the RocksDB state store
-for large runs. The complete result is rewritten after every micro-batch; it is bounded by the
-lexicon's keywords.
+the row's position (workbook, row index) makes a row delivered again, or a copy of it, count once:
+copies of a position are equal rows, so de-duplicating rows is exact and keeps one small key per
+row instead of one per matched pair. A streaming aggregation keeps the counts, one state row per
+keyword and sub-tag. No watermark is set: late rows always count, so the de-duplication state
+grows with the rows seen; use the RocksDB state store for large runs. The complete result is
+rewritten after every micro-batch; it is bounded by the lexicon's keywords.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ def keyword_count_stream(rows: DataFrame, catalog: DataFrame, stopwords: DataFra
     load; a workbook position is one item.
     """
     kept = (rows.join(maybe_broadcast(catalog.select("sheet_name")), "sheet_name", "left_semi")
-            .where(clean_cell("category").isNotNull()))
+            .where(clean_cell("category").isNotNull())
+            .dropDuplicates(list(POSITION)))
     sets = item_word_sets(kept, stopwords, keep=POSITION)
     pairs = keyword_pairs(sets, lexicon)
-    unique = pairs.dropDuplicates([*POSITION, "rev_word", "sub_tag"])
-    return unique.groupBy("sub_tag", "rev_word").agg(F.count(F.lit(1)).alias(N))
+    return pairs.groupBy("sub_tag", "rev_word").agg(F.count(F.lit(1)).alias(N))
 
 
 class KeywordCountStream:

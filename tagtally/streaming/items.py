@@ -1,8 +1,10 @@
 """Keep the item table current while listing rows arrive as a stream.
 
-Each micro-batch is first landed under its batch id (a replayed batch overwrites its own folder, so
-a restart neither loses nor repeats rows); then the items of the workbooks it touched are
-renumbered from all their landed rows and replaced, one ``sheet_name`` partition each. Ids depend
+Each micro-batch is first landed under its workbook and batch id (``sheet_name=.../batch_id=...``;
+a replayed batch overwrites only its own folders, so a restart neither loses nor repeats rows);
+then the items of the workbooks it touched are renumbered from all their landed rows and replaced,
+one ``sheet_name`` partition each. Reading back only the touched workbooks' folders keeps the
+work of a batch proportional to those workbooks, not to everything landed so far. Ids depend
 only on a workbook's own rows, so rows of one workbook may arrive in any number of batches and in
 any order. Sheet ids depend on the whole catalog and are attached when the table is read.
 """
@@ -12,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tagtally.functions.joins import maybe_broadcast
 from tagtally.operators.items import ITEM_COLUMNS, clean_cells, number_items
 from tagtally.sources.listings import LISTING_SCHEMA
 
 LISTING_COLUMNS = LISTING_SCHEMA.fieldNames()
+_LANDED_SCHEMA = StructType([*LISTING_SCHEMA.fields, StructField("batch_id", LongType())])
 _STORED = [c for c in ITEM_COLUMNS if c not in ("sheet_id", "modified_date")]
 
 
@@ -40,13 +44,16 @@ class ItemStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch, then rebuild the items of the workbooks it touched."""
-        target = f"{self.landing}/batch_id={batch_id}"
-        batch.select(*LISTING_COLUMNS).write.mode("overwrite").parquet(target)
-        touched = self.spark.read.schema(LISTING_SCHEMA).parquet(target).select(
-            "sheet_name").distinct()
-        landed = (self.spark.read.schema(LISTING_SCHEMA).option("basePath", self.landing)
-                  .parquet(self.landing).select(*LISTING_COLUMNS))
-        rows = landed.join(maybe_broadcast(touched), "sheet_name", "left_semi")
+        (batch.select(*LISTING_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("sheet_name", "batch_id").parquet(self.landing))
+        # The workbook names of one micro-batch: at most one per row of the batch, which the
+        # trigger's file limit bounds. As literals they prune the landing folders to read.
+        touched = [r.sheet_name for r in batch.select("sheet_name").distinct().collect()]
+        if not touched:
+            return
+        rows = (self.spark.read.schema(_LANDED_SCHEMA).parquet(self.landing)
+                .where(F.col("sheet_name").isin(touched)).select(*LISTING_COLUMNS))
         items = (clean_cells(number_items(rows, "sheet_name", "row_index"))
                  .where(F.col("category").isNotNull()).select(*_STORED))
         (items.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
