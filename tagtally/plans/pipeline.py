@@ -22,6 +22,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtally.operators.items import ITEM_COLUMNS
 from tagtally.operators.matching import match_lexicon
@@ -76,12 +77,21 @@ class _Fs:
         if not self._fs.rename(self._path(src), self._path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
-    def signature(self, files: list[str]) -> str:
-        parts = []
-        for f in sorted(files):
-            st = self._fs.getFileStatus(self._path(f))
-            parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
-        return "|".join(parts)
+
+def files_signature(spark: SparkSession, files: list[str]) -> str:
+    """Order-independent digest of the name, size and modification time of ``files``.
+
+    The statuses come from Spark's own (parallel) file listing and are combined on the executors
+    into one row; file contents are never read.
+    """
+    if not files:
+        return "none"
+    listed = spark.read.format("binaryFile").load(files).select(
+        F.xxhash64("path", "length", "modificationTime").alias("h"))
+    row = listed.agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.col("h") % F.lit(1 << 31)).alias("s"),
+                     F.bit_xor("h").alias("x")).first()
+    return f"{row.n}:{row.s}:{row.x}"
 
 
 @dataclass
@@ -116,7 +126,7 @@ class KeywordRun:
         for df in (j.sheet_files, j.listings, j.stopwords, j.lexicon):
             files += df.inputFiles()
             plans.append(str(df.semanticHash()))
-        text = f"limit={j.limit}|{','.join(plans)}|" + self.fs.signature(files)
+        text = f"limit={j.limit}|{','.join(plans)}|" + files_signature(self.spark, files)
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
     def _step_fingerprint(self, step: str) -> str:
