@@ -1,7 +1,8 @@
 """The whole keyword analysis as one restartable run.
 
 Steps, in order: item snapshot (and the quarantined rows), style-word snapshot, description-word
-snapshot, match snapshot with its CSV export, and the attribute report export. Each step reads the
+snapshot, match snapshot with its CSV export, and the attribute report export (headed CSV folders
+and one workbook per sub-tag). Each step reads the
 previous step's written snapshot, which cuts the lineage and lets a restart pick up where a stopped
 run ended.
 
@@ -43,6 +44,7 @@ from tagtally.sources.snapshots import (
     read_reports,
     save_snapshot,
 )
+from tagtally.sources.workbooks import export_report_workbooks
 
 log = logging.getLogger("tagtally")
 
@@ -200,7 +202,9 @@ class KeywordRun:
                     "matches": lambda p: save_snapshot(matches(), p),
                     "matches_csv": lambda p: export_matches_csv(self.matches(), p)})
             elif step == "reports":
-                self._step(step, {"reports": lambda p: export_reports(self.export_table(), p)})
+                self._step(step, {
+                    "reports": lambda p: export_reports(self.export_table(), p),
+                    "report_workbooks": self._write_report_workbooks})
             if step == "description_words":
                 self.result.token_counts = [tuple(r) for r in token_counts(
                     self.items(), j.stopwords, small=j.stopwords_small).collect()]
@@ -211,6 +215,10 @@ class KeywordRun:
                 break
         return self.result
 
+    def _write_report_workbooks(self, path: str) -> None:
+        export_report_workbooks(self.export_table(), path).collect()
+        self.fs.touch(f"{path}/_SUCCESS")
+
     def export_table(self) -> DataFrame:
         """The exported reports: five sub-tags counted by item id, Part by true items."""
         m = self.matches()

@@ -13,10 +13,10 @@ from tagtally.sources.snapshots import (
 )
 from tagtally.sources.stopwords import default_stopwords, read_stopwords
 from tagtally.sources.tables import read_table
-from tagtally.sources.workbooks import read_workbooks, write_workbooks
+from tagtally.sources.workbooks import export_report_workbooks, read_workbooks, write_workbooks
 
 __all__ = [
-    "LISTING_SCHEMA", "default_stopwords", "export_matches_csv", "export_reports", "first_sheets",
+    "LISTING_SCHEMA", "default_stopwords", "export_report_workbooks", "export_matches_csv", "export_reports", "first_sheets",
     "is_workbook", "lexicon_tag_counts", "list_workbook_files", "load_snapshot", "read_lexicon",
     "read_lexicon_workbook", "read_listings", "read_matches_csv", "read_reports", "read_stopwords",
     "read_table", "read_workbooks", "save_snapshot", "sheet_catalog", "write_workbooks",

@@ -456,3 +456,18 @@ def write_workbooks(df: DataFrame, folder: str, name_col: str = "sheet_name",
         return pd.DataFrame({"sheet_name": [name], "rows": [len(positions)]})
 
     return df.groupBy(name_col).applyInPandas(write, "sheet_name string, rows long")
+
+
+def export_report_workbooks(report: DataFrame, folder: str, partition_col: str = "sub_tag",
+                            count_col: str = "number_items_containing",
+                            key_col: str = "rev_word") -> DataFrame:
+    """Write one workbook per ``partition_col`` value (``Pattern.xlsx``, ...), rows by count, then key.
+
+    A report row is a keyword, so each workbook holds at most the lexicon's keywords of one
+    sub-tag. Lazy like :func:`write_workbooks`: returns the per-file row counts to compute.
+    """
+    named = report.withColumn("__workbook", F.concat(
+        F.coalesce(F.col(partition_col), F.lit("null")), F.lit(WORKBOOK_SUFFIX)))
+    columns = [c for c in report.columns if c != partition_col]
+    return write_workbooks(named, folder, name_col="__workbook", position_col=None,
+                           columns=columns, title=None, order_cols=[count_col, key_col])

@@ -184,3 +184,21 @@ def test_listing_table_round_trip(spark, data_root, scratch):
     back = read_workbooks(spark, folder)
     assert back.exceptAll(expected).count() == 0
     assert expected.exceptAll(back).count() == 0
+
+
+def test_report_workbooks_are_sorted_by_count_then_keyword(spark, scratch):
+    from tagtally.sources.workbooks import export_report_workbooks, sheet_rows
+
+    report = spark.createDataFrame(
+        [("Pattern", "FLORAL", 3, "FLORAL, 3"), ("Pattern", "PAISLEY", 5, "PAISLEY, 5"),
+         ("Pattern", "CHECK", 3, "CHECK, 3"), ("Part", "SLEEVE", 2, "SLEEVE, 2")],
+        "sub_tag string, rev_word string, number_items_containing long, label string")
+    folder = os.path.join(scratch, "report-books")
+    written = export_report_workbooks(report, folder).collect()
+    assert sorted((r.sheet_name, r.rows) for r in written) == [("Part.xlsx", 1), ("Pattern.xlsx", 3)]
+    with open(os.path.join(folder, "Pattern.xlsx"), "rb") as f:
+        rows = [cells for _, cells in sheet_rows(f.read())]
+    assert rows == [{0: "rev_word", 1: "number_items_containing", 2: "label"},
+                    {0: "PAISLEY", 1: 5.0, 2: "PAISLEY, 5"},
+                    {0: "CHECK", 1: 3.0, 2: "CHECK, 3"},
+                    {0: "FLORAL", 1: 3.0, 2: "FLORAL, 3"}]
