@@ -1,7 +1,8 @@
 """Keep the item table current while listing rows arrive as a stream.
 
-Each micro-batch is first landed under its workbook and batch id (``sheet_name=.../batch_id=...``;
-a replayed batch overwrites only its own folders, so a restart neither loses nor repeats rows);
+Each micro-batch is first landed under its batch id, one folder per workbook inside
+(``batch_id=.../sheet_name=...``; a replayed batch overwrites its own folder, so a restart neither
+loses nor repeats rows);
 then the items of the workbooks it touched are renumbered from all their landed rows and replaced,
 one ``sheet_name`` partition each. Reading back only the touched workbooks' folders keeps the
 work of a batch proportional to those workbooks, not to everything landed so far. Ids depend
@@ -21,7 +22,9 @@ from tagtally.operators.items import ITEM_COLUMNS, clean_cells, number_items
 from tagtally.sources.listings import LISTING_SCHEMA
 
 LISTING_COLUMNS = LISTING_SCHEMA.fieldNames()
-_LANDED_SCHEMA = StructType([*LISTING_SCHEMA.fields, StructField("batch_id", LongType())])
+_LANDED_SCHEMA = StructType([*[f for f in LISTING_SCHEMA.fields if f.name != "sheet_name"],
+                             StructField("batch_id", LongType()),
+                             StructField("sheet_name", LISTING_SCHEMA["sheet_name"].dataType)])
 _STORED = [c for c in ITEM_COLUMNS if c not in ("sheet_id", "modified_date")]
 
 
@@ -44,12 +47,15 @@ class ItemStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch, then rebuild the items of the workbooks it touched."""
-        (batch.select(*LISTING_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sheet_name", "batch_id").parquet(self.landing))
-        # The workbook names of one micro-batch: at most one per row of the batch, which the
-        # trigger's file limit bounds. As literals they prune the landing folders to read.
-        touched = [r.sheet_name for r in batch.select("sheet_name").distinct().collect()]
+        batch = batch.select(*LISTING_COLUMNS).persist()
+        try:
+            (batch.write.mode("overwrite").partitionBy("sheet_name")
+             .parquet(f"{self.landing}/batch_id={batch_id}"))
+            # The workbook names of one micro-batch: at most one per row of the batch, which the
+            # trigger's file limit bounds. As literals they prune the landing folders to read.
+            touched = [r.sheet_name for r in batch.select("sheet_name").distinct().collect()]
+        finally:
+            batch.unpersist()
         if not touched:
             return
         rows = (self.spark.read.schema(_LANDED_SCHEMA).parquet(self.landing)
