@@ -17,6 +17,9 @@ CELL_PADDING = " \t\n\r"
 #: splitting first and cleaning each piece.
 NOT_WORD_OR_SPACE = r"[^a-zA-Z0-9 ]"
 
+#: Everything but ASCII letters and digits, deleted from a single piece.
+NOT_WORD = r"[^a-zA-Z0-9]"
+
 DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -40,6 +43,11 @@ def normalized_text(c: str | Column) -> Column:
     return F.lower(F.regexp_replace(_c(c), NOT_WORD_OR_SPACE, ""))
 
 
+def normalized_piece(c: str | Column) -> Column:
+    """One piece cleaned: all but ASCII letters and digits deleted, then lower-cased."""
+    return F.lower(F.regexp_replace(_c(c), NOT_WORD, ""))
+
+
 def normalized_pieces(c: str | Column) -> Column:
     """The normalized text split at every single U+0020, empty pieces included.
 

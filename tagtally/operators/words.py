@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.functions.joins import maybe_broadcast
-from tagtally.functions.text import match_key, normalized_pieces, space_count
+from tagtally.functions.text import match_key, normalized_piece, normalized_pieces, space_count
 
 WORD_COLUMNS = ["sheet_id", "item_id", "word_position", "word"]
 TEXT_FIELDS = ("style_name", "product_description")
@@ -41,6 +41,29 @@ def split_words(items: DataFrame, text_col: str) -> DataFrame:
                     "word"))
 
 
+def raw_pieces(items: DataFrame, text_col: str) -> DataFrame:
+    """One row per U+0020-separated piece of ``text_col`` as written, empty ones included."""
+    return items.select("sheet_id", "item_id",
+                        F.posexplode(F.split(text_col, " ", -1)).alias("pos", "word")).select(
+        "sheet_id", "item_id", (F.col("pos") + 1).cast("int").alias("word_position"), "word")
+
+
+def normalize_words(pieces: DataFrame) -> DataFrame:
+    """Clean each raw piece (see :func:`normalized_piece`) and drop pieces left empty.
+
+    ``normalize_words(raw_pieces(items, c))`` equals :func:`split_words`, which cleans the whole
+    text once before splitting instead of every piece.
+    """
+    return (pieces.withColumn("word", normalized_piece("word"))
+            .where(F.col("word") != F.lit("")).select(*WORD_COLUMNS))
+
+
+def sort_by_position(words_or_items: DataFrame) -> DataFrame:
+    """Rows by sheet and item, and word tables also by position: a global sort, for output only."""
+    keys = [c for c in ("sheet_id", "item_id", "word_position") if c in words_or_items.columns]
+    return words_or_items.orderBy(*keys)
+
+
 def remove_stopwords(words: DataFrame, stopwords: DataFrame, small: bool | None = None) -> DataFrame:
     """Drop words equal, byte for byte, to a stopword as stored; survivors keep their positions."""
     cols = words.columns

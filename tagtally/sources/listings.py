@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -26,3 +28,11 @@ LISTING_SCHEMA = StructType([
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
     """Listing rows of ``path`` by :data:`LISTING_SCHEMA`; a missing column fails naming the file."""
     return read_table(spark, path, LISTING_SCHEMA)
+
+
+def union_sheets(*frames: DataFrame) -> DataFrame:
+    """Rows of separately loaded workbooks appended by column name, duplicates kept.
+
+    A folder read in one scan needs no union; this is for frames loaded one by one.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -40,3 +40,28 @@ def test_cell_cleaning_and_dates(spark):
     assert got == [("Dresses", dt.date(2024, 4, 6)), (None, dt.date(2024, 4, 6)), (None, None),
                    (None, None), ("x y", dt.date(2024, 4, 6)), ("a", None), ("b", None),
                    ("c", None), ("d", None)]
+
+
+def test_piecewise_normalizing_equals_whole_text_normalizing(spark):
+    from tagtally.operators.words import normalize_words, raw_pieces, sort_by_position, split_words
+
+    # Made-up texts: double spaces, tabs, hyphens, accents, a dotted capital I and emoji.
+    rows = [(1, 1, "Off-The-Shoulder  Top"), (1, 2, "Crêpe\tA-line İnk 😀 maxi "),
+            (2, 1, None), (2, 2, ""), (2, 3, "  ")]
+    items = spark.createDataFrame(rows, "sheet_id int, item_id int, t string")
+    whole = sort_by_position(split_words(items, "t")).collect()
+    piecewise = sort_by_position(normalize_words(raw_pieces(items, "t"))).collect()
+    assert whole == piecewise
+    assert [tuple(r) for r in whole] == [(1, 1, 1, "offtheshoulder"), (1, 1, 3, "top"),
+                                         (1, 2, 1, "crpealine"), (1, 2, 2, "nk"),
+                                         (1, 2, 4, "maxi")]
+
+
+def test_union_sheets_keeps_duplicates(spark):
+    from tagtally.sources.listings import union_sheets
+
+    a = spark.createDataFrame([("a.xlsx", 1, "x")], "sheet_name string, row_index int, c string")
+    b = spark.createDataFrame([("a.xlsx", 1, "x"), ("b.xlsx", 1, None)],
+                              "sheet_name string, row_index int, c string")
+    assert sorted(tuple(r) for r in union_sheets(a, b).collect()) == [
+        ("a.xlsx", 1, "x"), ("a.xlsx", 1, "x"), ("b.xlsx", 1, None)]
