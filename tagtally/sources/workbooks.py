@@ -15,6 +15,7 @@ cached value. Dates stored as serial numbers are read as numbers (a text column
 from __future__ import annotations
 
 import io
+import math
 import re
 import uuid
 import zipfile
@@ -185,9 +186,10 @@ def _as_number(value):
     if isinstance(value, float):
         return value
     try:
-        return float(value.strip())
+        number = float(value.strip())
     except ValueError:
         return None
+    return number if math.isfinite(number) else None
 
 
 def _converter(data_type):

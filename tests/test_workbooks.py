@@ -53,8 +53,10 @@ def test_codec_round_trip_keeps_every_cell():
 
 def test_numbers_in_text_columns_and_text_in_number_columns():
     content = encode_workbook(["name", "price", "qty"],
-                              [(1, [45388.0, " 4.5 ", "n/a"]), (2, [True, "x", 2.0])])
-    assert _decode(content, skip=0) == [(1, "45388", 4.5, None), (2, "TRUE", None, 2)]
+                              [(1, [45388.0, " 4.5 ", "n/a"]), (2, [True, "x", 2.0]),
+                               (3, ["nan", "inf", "1e3"])])
+    assert _decode(content, skip=0) == [(1, "45388", 4.5, None), (2, "TRUE", None, 2),
+                                        (3, "nan", None, 1000)]
 
 
 def test_headers_map_by_name_in_any_order():
