@@ -175,9 +175,10 @@ def test_lexicon_workbook(spark, scratch):
         ("TUNIC", "Product", "Type"), ("TUNIC", "Product", "Type"), ("red", "Attributes", "Colour")]
 
 
-def test_listing_table_round_trip(spark, data_root, scratch):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_listing_table_round_trip(spark, data_root, scratch, tables):
     """Every listing row of a workbook name survives being written as workbooks and read back."""
-    listings = spark.read.parquet(f"{data_root}/sf0.001/listings.parquet").select(
+    listings = spark.read.parquet(f"{data_root}/{tables}/listings.parquet").select(
         *LISTING_SCHEMA.fieldNames())
     folder = os.path.join(scratch, "sf-workbooks")
     write_workbooks(listings, folder, headers=LISTING_HEADERS).collect()
