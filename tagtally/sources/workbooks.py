@@ -319,8 +319,6 @@ _CONTENT_TYPES = (
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
     '<Override PartName="/xl/worksheets/sheet1.xml" '
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-    '<Override PartName="/xl/sharedStrings.xml" '
-    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sharedStrings+xml"/>'
     '</Types>')
 _PACKAGE_RELS = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -331,9 +329,7 @@ _WORKBOOK_RELS = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
     '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
-    'relationships/worksheet" Target="worksheets/sheet1.xml"/>'
-    '<Relationship Id="rId2" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
-    'relationships/sharedStrings" Target="sharedStrings.xml"/></Relationships>')
+    'relationships/worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
 
 
 def _xml_text(text: str) -> str:
@@ -352,64 +348,90 @@ def _column_letters(col: int) -> str:
     return letters
 
 
-def encode_workbook(header: Sequence[str], rows: Iterable[tuple[int, Sequence]],
-                    title: str | None = None, sheet: str = "Sheet1") -> bytes:
-    """An ``.xlsx`` file: an optional title row, the header, then each ``(position, values)``.
+class WorkbookBuilder:
+    """Builds one ``.xlsx`` file row by row: an optional title row, the header, then the rows.
 
-    A row is placed ``position`` rows below the header; ``None`` values are empty cells, text is
-    kept exactly (padding, line breaks, control characters), numbers are written exactly.
+    Rows are compressed into the file as they are added, with their text inline in the cells, so
+    memory holds the compressed file and one row, never the rows themselves. Rows must come in
+    increasing position; ``None`` values are empty cells, text is kept exactly (padding, line
+    breaks, control characters) and numbers are written exactly.
     """
-    strings: dict[str, int] = {}
 
-    def shared(text: str) -> int:
-        return strings.setdefault(text, len(strings))
-
-    def cells(number: int, values: Sequence) -> str:
+    def __init__(self, header: Sequence[str], title: str | None = None, sheet: str = "Sheet1"):
+        self._buffer = io.BytesIO()
+        self._zip = zipfile.ZipFile(self._buffer, "w", zipfile.ZIP_DEFLATED)
+        workbook_xml = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+                        f'<workbook xmlns="{_M[1:-1]}" xmlns:r="{_R[1:-1]}"><sheets>'
+                        f'<sheet name="{_xml_text(sheet)}" sheetId="1" r:id="rId1"/></sheets>'
+                        '</workbook>')
+        self._zip.writestr("[Content_Types].xml", _CONTENT_TYPES)
+        self._zip.writestr("_rels/.rels", _PACKAGE_RELS)
+        self._zip.writestr("xl/workbook.xml", workbook_xml)
+        self._zip.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
+        self._sheet = self._zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
+        self._put('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+                  f'<worksheet xmlns="{_M[1:-1]}"><sheetData>')
+        self.header_row = 1
+        if title is not None:
+            self._put(self._row(1, [title]))
+            self.header_row = 2
+        self._put(self._row(self.header_row, list(header)))
+        self._last = 0
+        self.rows = 0
+
+    def _put(self, text: str) -> None:
+        self._sheet.write(text.encode("utf-8"))
+
+    @staticmethod
+    def _row(number: int, values: Sequence) -> str:
         out = []
         for col, value in enumerate(values):
-            ref = f"{_column_letters(col)}{number}"
             if value is None:
                 continue
+            ref = f"{_column_letters(col)}{number}"
             if isinstance(value, bool):
                 out.append(f'<c r="{ref}" t="b"><v>{int(value)}</v></c>')
             elif isinstance(value, (int, float)):
                 number_value = float(value)
-                if number_value != number_value or number_value in (float("inf"), float("-inf")):
-                    out.append(f'<c r="{ref}" t="e"><v>#NUM!</v></c>')
-                else:
+                if math.isfinite(number_value):
                     out.append(f'<c r="{ref}"><v>{repr(number_value)}</v></c>')
+                else:
+                    out.append(f'<c r="{ref}" t="e"><v>#NUM!</v></c>')
             else:
-                out.append(f'<c r="{ref}" t="s"><v>{shared(str(value))}</v></c>')
+                out.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">'
+                           f'{_xml_text(str(value))}</t></is></c>')
         return f'<row r="{number}">{"".join(out)}</row>'
 
-    body = []
-    header_row = 1
-    if title is not None:
-        body.append(cells(1, [title]))
-        header_row = 2
-    body.append(cells(header_row, list(header)))
+    @property
+    def last_position(self) -> int:
+        """Position of the last row added (0 before the first)."""
+        return self._last
+
+    def add(self, position: int, values: Sequence) -> None:
+        """Place ``values`` ``position`` rows below the header."""
+        if position <= self._last or position > MAX_SHEET_ROWS - self.header_row:
+            raise ValueError(f"row position {position} is out of order or does not fit a worksheet")
+        self._put(self._row(self.header_row + position, values))
+        self._last = position
+        self.rows += 1
+
+    def finish(self) -> bytes:
+        self._put("</sheetData></worksheet>")
+        self._sheet.close()
+        self._zip.close()
+        return self._buffer.getvalue()
+
+
+def encode_workbook(header: Sequence[str], rows: Iterable[tuple[int, Sequence]],
+                    title: str | None = None, sheet: str = "Sheet1") -> bytes:
+    """An ``.xlsx`` file: an optional title row, the header, then each ``(position, values)``.
+
+    A row is placed ``position`` rows below the header (see :class:`WorkbookBuilder`).
+    """
+    builder = WorkbookBuilder(header, title, sheet)
     for position, values in sorted(rows, key=lambda r: r[0]):
-        if position < 1 or position > MAX_SHEET_ROWS - header_row:
-            raise ValueError(f"row position {position} does not fit a worksheet")
-        body.append(cells(header_row + position, values))
-    sheet_xml = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-                 f'<worksheet xmlns="{_M[1:-1]}"><sheetData>{"".join(body)}</sheetData></worksheet>')
-    sst = "".join(f'<si><t xml:space="preserve">{_xml_text(s)}</t></si>' for s in strings)
-    strings_xml = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-                   f'<sst xmlns="{_M[1:-1]}" count="{len(strings)}" uniqueCount="{len(strings)}">'
-                   f'{sst}</sst>')
-    workbook_xml = ('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-                    f'<workbook xmlns="{_M[1:-1]}" xmlns:r="{_R[1:-1]}"><sheets>'
-                    f'<sheet name="{_xml_text(sheet)}" sheetId="1" r:id="rId1"/></sheets></workbook>')
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
-        zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        zf.writestr("_rels/.rels", _PACKAGE_RELS)
-        zf.writestr("xl/workbook.xml", workbook_xml)
-        zf.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        zf.writestr("xl/worksheets/sheet1.xml", sheet_xml)
-        zf.writestr("xl/sharedStrings.xml", strings_xml)
-    return buffer.getvalue()
+        builder.add(position, values)
+    return builder.finish()
 
 
 def _put_file(folder: str, name: str, data: bytes) -> None:
@@ -431,33 +453,51 @@ def write_workbooks(df: DataFrame, folder: str, name_col: str = "sheet_name",
                     order_cols: Sequence[str] | None = None) -> DataFrame:
     """Write one workbook per ``name_col`` value into ``folder``; returns per-file row counts.
 
-    Lazy: the files are written when the returned ``sheet_name, rows`` frame is computed. Each
-    workbook is built by one task (``applyInPandas``), which a worksheet's row limit bounds.
-    ``position_col`` places each row; without it rows follow ``order_cols`` (descending first
-    column, then the rest) and take positions 1, 2, .... Repeated positions keep one row.
-    ``headers`` maps header text to column as in :func:`read_workbooks`.
+    Lazy: the files are written when the returned ``sheet_name, rows`` frame is computed. Rows are
+    shuffled by workbook and sorted within each task (spilling as Spark sorts do), then streamed
+    into their file (``mapInPandas``), so no task holds a workbook's rows in memory; a worksheet's
+    row limit bounds each file. ``position_col`` places each row (repeated positions keep one
+    row); without it rows follow ``order_cols`` (descending first column, then the rest
+    ascending) and take positions 1, 2, .... ``headers`` maps header text to column as in
+    :func:`read_workbooks`.
     """
     cols = list(columns) if columns is not None else [
         c for c in df.columns if c not in (name_col, position_col)]
     header_of = {column: text for text, column in (headers or {}).items()}
     header = [header_of.get(c, c) for c in cols]
-    order = list(order_cols or [])
-
-    def write(group: pd.DataFrame) -> pd.DataFrame:
-        name = str(group[name_col].iloc[0])
-        if position_col:
-            group = group.drop_duplicates(subset=[position_col])
-            positions = group[position_col].astype("int64").tolist()
-        else:
-            if order:
-                group = group.sort_values(order, ascending=[False] + [True] * (len(order) - 1),
-                                          kind="stable")
-            positions = list(range(1, len(group) + 1))
-        values = group[cols].astype(object).where(group[cols].notna(), None).values.tolist()
-        _put_file(folder.rstrip("/"), name, encode_workbook(header, zip(positions, values), title))
-        return pd.DataFrame({"sheet_name": [name], "rows": [len(positions)]})
-
-    return df.groupBy(name_col).applyInPandas(write, "sheet_name string, rows long")
+    if position_col:
+        order = [F.col(position_col)]
+    else:
+        order = ([F.desc(order_cols[0]), *[F.asc(c) for c in order_cols[1:]]]
+                 if order_cols else [])
+    arranged = (df.select(name_col, *([position_col] if position_col else []), *cols)
+                .repartition(name_col).sortWithinPartitions(F.col(name_col), *order))
+    root = folder.rstrip("/")
+
+    def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name, builder = None, None
+        for batch in batches:
+            values = batch[cols].astype(object).where(batch[cols].notna(), None)
+            positions = batch[position_col].tolist() if position_col else None
+            for i, (key, row) in enumerate(zip(batch[name_col].tolist(),
+                                               values.itertuples(index=False, name=None))):
+                if builder is None or key != name:
+                    if builder is not None:
+                        _put_file(root, str(name), builder.finish())
+                        yield pd.DataFrame({"sheet_name": [str(name)], "rows": [builder.rows]})
+                    name, builder = key, WorkbookBuilder(header, title)
+                if position_col:
+                    position = int(positions[i])
+                    if position == builder.last_position:
+                        continue
+                else:
+                    position = builder.rows + 1
+                builder.add(position, row)
+        if builder is not None:
+            _put_file(root, str(name), builder.finish())
+            yield pd.DataFrame({"sheet_name": [str(name)], "rows": [builder.rows]})
+
+    return arranged.mapInPandas(write, "sheet_name string, rows long")
 
 
 def export_report_workbooks(report: DataFrame, folder: str, partition_col: str = "sub_tag",

@@ -93,6 +93,31 @@ def test_decodes_inline_rich_and_unreferenced_cells():
         (1, "two runs", 5), (2, None, None), (3, "formula", None)]
 
 
+def test_decodes_shared_strings_without_phonetic_runs():
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    strings = (f'<sst xmlns="{main}"><si><t>name</t></si><si><t>qty</t></si>'
+               '<si><r><t xml:space="preserve"> lace </t></r><r><t>top</t></r>'
+               '<rPh><t>ignored</t></rPh></si><si><t>bell_x0007_</t></si></sst>')
+    sheet = (f'<worksheet xmlns="{main}"><sheetData>'
+             '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+             '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2"><v>4</v></c></row>'
+             '<row r="3"><c r="A3" t="s"><v>3</v></c><c r="B3" t="b"><v>1</v></c></row>'
+             '</sheetData></worksheet>')
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                    '<sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels",
+                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
+        zf.writestr("xl/worksheets/sheet1.xml", sheet)
+        zf.writestr("xl/sharedStrings.xml", strings)
+    schema = StructType([CELLS["name"], CELLS["qty"]])
+    assert _decode(buffer.getvalue(), schema=schema, skip=0) == [(1, " lace top", 4),
+                                                                  (2, "bell\x07", 1)]
+
+
 def test_missing_column_fails_naming_the_file():
     content = encode_workbook(["name", "price"], [(1, ["a", 1.0])], title="t")
     with pytest.raises(ValueError, match="test.xlsx: missing required column.*qty"):
