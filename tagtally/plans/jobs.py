@@ -42,11 +42,12 @@ from tagtally.operators.words import (
     token_counts as tokens,
     union_fields,
 )
-from tagtally.plans.inputs import KeywordJob
+from tagtally.plans.inputs import TABLE_FILES, KeywordJob
 from tagtally.plans.pipeline import EXPORTED_BY_FULL_KEY, EXPORTED_BY_ITEM_ID, KeywordRun
 from tagtally.plans.schemas import ITEM_SCHEMA, QUARANTINE_SCHEMA, WORD_SCHEMA, match_schema
 from tagtally.session import new_work_dir
 from tagtally.sources.lexicon import lexicon_tag_counts
+from tagtally.sources.listings import LISTING_SCHEMA
 from tagtally.sources.snapshots import (
     export_matches_csv as write_matches_csv,
     export_reports,
@@ -56,6 +57,7 @@ from tagtally.sources.snapshots import (
     save_snapshot,
 )
 from tagtally.plans.schemas import REPORT_EXPORT_SCHEMA
+from tagtally.sources.tables import require_columns_in_every_file
 
 #: Spellings analysts look up together for off-the-shoulder and cold-shoulder styles.
 OFF_SHOULDER_SPELLINGS = ("OFF THE SHOULDER", "OFFSHOULDER", "OFFTHESHOULDER", "OFF-THE-SHOULDER")
@@ -96,7 +98,13 @@ def sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """All workbook rows as items; writes the item snapshot and returns it read back."""
+    """All workbook rows as items; writes the item snapshot and returns it read back.
+
+    Every listing file is first checked for the declared columns, so a file written without one
+    fails the load by name instead of reading as nulls.
+    """
+    require_columns_in_every_file(spark, f"{data_dir.rstrip('/')}/{TABLE_FILES['listings']}",
+                                  LISTING_SCHEMA.fieldNames())
     path = _out(spark, out_dir, "items")
     save_snapshot(_job(spark, data_dir).items, path)
     return load_snapshot(spark, path, ITEM_SCHEMA)

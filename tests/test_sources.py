@@ -101,3 +101,18 @@ def test_report_export_sorted_per_sub_tag(spark, scratch):
     back = read_reports(spark, f"{scratch}/reports", REPORT_EXPORT_SCHEMA)
     assert back.count() == 5
     assert {(r.sub_tag, r.rev_word, r.label) for r in back.collect()} >= {("Pattern", "C", "C, 9")}
+
+
+def test_a_listing_file_without_a_column_fails_by_name(spark, scratch):
+    from tagtally.sources.tables import missing_columns_by_file, require_columns_in_every_file
+
+    folder = f"{scratch}/listings.parquet"
+    full = spark.createDataFrame([("a.xlsx", 1, "x")], "sheet_name string, row_index int, brand string")
+    full.write.parquet(f"{folder}/part=1")
+    full.drop("brand").write.parquet(f"{folder}/part=2")
+    required = ["sheet_name", "row_index", "brand"]
+    bad = missing_columns_by_file(spark, folder, required).collect()
+    assert bad and all("part=2" in r.path and r.missing == ["brand"] for r in bad)
+    with pytest.raises(ValueError, match=r"part=2/.*\.parquet: missing required column\(s\) brand"):
+        require_columns_in_every_file(spark, folder, required)
+    require_columns_in_every_file(spark, f"{folder}/part=1", required)
