@@ -37,11 +37,13 @@ class KeywordJob:
     ``sheet_files`` lists the export folder (``sheet_name, modified_date, size_bytes``),
     ``listings`` holds the workbook rows, ``lexicon`` the keyword entries and ``stopwords`` the
     word list. ``limit`` restricts the load to the first workbooks of the catalog.
+    ``listing_files`` names the Parquet files behind ``listings``, whose columns a full run checks
+    file by file.
     """
 
     def __init__(self, spark: SparkSession, sheet_files: DataFrame, listings: DataFrame,
                  stopwords: DataFrame, lexicon: DataFrame, variants: DataFrame | None = None,
-                 limit: int | None = None):
+                 limit: int | None = None, listing_files: str | None = None):
         self.spark = spark
         self.sheet_files = sheet_files
         self.listings = listings
@@ -49,6 +51,8 @@ class KeywordJob:
         self.lexicon = lexicon
         self.variants = variants
         self.limit = limit
+        #: Where the listing rows are stored as Parquet, when they come from files.
+        self.listing_files = listing_files
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, limit: int | None = None) -> "KeywordJob":
@@ -61,7 +65,7 @@ class KeywordJob:
                    stopwords=read_stopwords(spark, path["stopwords"], trusted=True),
                    lexicon=read_lexicon(spark, path["lexicon"]),
                    variants=read_table(spark, path["variants"], VARIANT_SCHEMA, trusted=True),
-                   limit=limit)
+                   limit=limit, listing_files=path["listings"])
 
     @classmethod
     def from_workbooks(cls, spark: SparkSession, folder: str, lexicon: DataFrame,

@@ -42,7 +42,7 @@ from tagtally.operators.words import (
     token_counts as tokens,
     union_fields,
 )
-from tagtally.plans.inputs import TABLE_FILES, KeywordJob
+from tagtally.plans.inputs import KeywordJob
 from tagtally.plans.pipeline import EXPORTED_BY_FULL_KEY, EXPORTED_BY_ITEM_ID, KeywordRun
 from tagtally.plans.schemas import ITEM_SCHEMA, QUARANTINE_SCHEMA, WORD_SCHEMA, match_schema
 from tagtally.session import new_work_dir
@@ -103,10 +103,10 @@ def ingest_listings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Every listing file is first checked for the declared columns, so a file written without one
     fails the load by name instead of reading as nulls.
     """
-    require_columns_in_every_file(spark, f"{data_dir.rstrip('/')}/{TABLE_FILES['listings']}",
-                                  LISTING_SCHEMA.fieldNames())
+    job = _job(spark, data_dir)
+    require_columns_in_every_file(spark, job.listing_files, LISTING_SCHEMA.fieldNames())
     path = _out(spark, out_dir, "items")
-    save_snapshot(_job(spark, data_dir).items, path)
+    save_snapshot(job.items, path)
     return load_snapshot(spark, path, ITEM_SCHEMA)
 
 

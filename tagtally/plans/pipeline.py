@@ -44,6 +44,8 @@ from tagtally.sources.snapshots import (
     read_reports,
     save_snapshot,
 )
+from tagtally.sources.listings import LISTING_SCHEMA
+from tagtally.sources.tables import require_columns_in_every_file
 from tagtally.sources.workbooks import export_report_workbooks
 
 log = logging.getLogger("tagtally")
@@ -186,7 +188,7 @@ class KeywordRun:
             if step == "items":
                 load = j.load
                 self._step(step, {
-                    "items": lambda p: save_snapshot(load.items.select(*ITEM_COLUMNS), p),
+                    "items": lambda p: self._write_items(load, p),
                     "quarantine": lambda p: save_snapshot(load.quarantine, p)})
             elif step in ("style_words", "description_words"):
                 text = "style_name" if step == "style_words" else "product_description"
@@ -215,6 +217,13 @@ class KeywordRun:
                 break
         return self.result
 
+    def _write_items(self, load, path: str) -> None:
+        """The item snapshot, after every listing file is checked for the declared columns."""
+        if self.job.listing_files:
+            require_columns_in_every_file(self.spark, self.job.listing_files,
+                                          LISTING_SCHEMA.fieldNames())
+        save_snapshot(load.items.select(*ITEM_COLUMNS), path)
+
     def _write_report_workbooks(self, path: str) -> None:
         export_report_workbooks(self.export_table(), path).collect()
         self.fs.touch(f"{path}/_SUCCESS")
