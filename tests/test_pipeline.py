@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagtally.operators.items import sheet_item_counts
 from tagtally.plans.inputs import KeywordJob
 from tagtally.plans.pipeline import STEPS, KeywordRun
+from tagtally.sources.workbooks import sheet_rows
 
 
 def snapshot(run, name):
@@ -26,6 +27,12 @@ def test_run_then_resume_reuses_everything(spark, golden, scratch):
     exported = {(r.sub_tag, r.rev_word, r.number_items_containing)
                 for r in first.exported_reports().collect()}
     assert ("Pattern", "FLORAL", 2) in exported and ("Part", "SLEEVE", 3) in exported
+    books = first.path("report_workbooks")
+    assert {"Pattern.xlsx", "Part.xlsx"} <= set(os.listdir(books))
+    with open(os.path.join(books, "Pattern.xlsx"), "rb") as f:
+        rows = [cells for _, cells in sheet_rows(f.read())][1:]
+    pattern = sorted(((w, n) for t, w, n in exported if t == "Pattern"), key=lambda r: (-r[1], r[0]))
+    assert [(c[0], int(c[1])) for c in rows] == pattern
     again = KeywordRun(golden, f"{scratch}/out")
     again.run()
     assert again.result.reused == list(STEPS) and again.result.written == []
