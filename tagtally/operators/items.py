@@ -70,13 +70,15 @@ def load_items(listings: DataFrame, catalog: DataFrame) -> ItemLoad:
     dropped. Rows naming no workbook of ``catalog`` are ignored; repeated copies of one position
     are one row. Per-workbook statistics come from the two key columns alone and decide whether a
     sheet is numbered arithmetically (positions without gaps or repeats) or by a blockwise sort.
-    The catalog side is broadcast only when its size is checked to be small.
+    The catalog side is broadcast only when its size is checked to be small. The statistics are
+    one row per workbook over two columns, so they are recomputed rather than cached: Spark would
+    hand a cached result to any later read of the same files, even after the files changed.
     """
     keys = listings.select("sheet_name", "row_index").join(
         maybe_broadcast(catalog.select("sheet_name")), "sheet_name", "left_semi")
     stats = group_order_stats(keys, "sheet_name", "row_index")
     row_counts = keys.groupBy("sheet_name").agg(F.count(F.lit(1)).alias(_ROWS))
-    enriched = catalog.join(stats, "sheet_name").cache()
+    enriched = catalog.join(stats, "sheet_name")
     small = fits_broadcast(catalog)
     any_sparse = enriched.where(~F.col(DENSE)).limit(1).count() > 0
     rows = listings.join(maybe_broadcast(enriched, small), "sheet_name")
@@ -92,7 +94,7 @@ def attach_provenance(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def number_items(rows: DataFrame, group_col: str = "sheet_id",
                  order_col: str = "row_index") -> DataFrame:
     """Add ``item_id``: the rank of ``order_col`` within ``group_col``, from 1."""
-    stats = group_order_stats(rows.select(group_col, order_col), group_col, order_col).cache()
+    stats = group_order_stats(rows.select(group_col, order_col), group_col, order_col)
     any_sparse = stats.where(~F.col(DENSE)).limit(1).count() > 0
     joined = rows.join(maybe_broadcast(stats.select(group_col, LO, DENSE)), group_col)
     return number_within_groups(joined, group_col, order_col, "item_id", any_sparse)

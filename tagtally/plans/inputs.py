@@ -93,7 +93,9 @@ class KeywordJob:
     # -- load -----------------------------------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
-        return sheet_catalog(self.sheet_files, self.limit).cache()
+        # Not cached: the catalog is one row per workbook and cheap to recompute, and a cached plan
+        # would be reused by Spark for a later read of the same folder after its files changed.
+        return sheet_catalog(self.sheet_files, self.limit)
 
     @cached_property
     def load(self) -> ItemLoad:

@@ -29,3 +29,22 @@ def test_item_stream_and_counts(spark, golden, scratch):
     assert sorted(items.current_items(golden.catalog).collect()) == sorted(golden.items.collect())
     batch = attribute_frequency(golden.matches, None, FULL_KEY)
     assert sorted(counts.current().collect()) == sorted(batch.collect())
+
+
+def test_rows_delivered_again_count_once(spark, golden, scratch):
+    source = f"{scratch}/source"
+    items = ItemStream(spark, f"{scratch}/items")
+    counts = KeywordCountStream(spark, f"{scratch}/counts")
+    # Every part arrives, then part 1 arrives a second time in a file of its own: copies of rows
+    # already seen, at the same positions.
+    for parts in ([0, 1, 2], [1]):
+        for p in parts:
+            arrive(golden.listings, source, p)
+        items.start(listing_stream(spark, source, files_per_batch=1), f"{scratch}/ck-items",
+                    available_now=True).awaitTermination()
+        stream = keyword_count_stream(listing_stream(spark, source, files_per_batch=1),
+                                      golden.catalog, golden.stopwords, golden.lexicon)
+        counts.start(stream, f"{scratch}/ck-counts", available_now=True).awaitTermination()
+    assert sorted(items.current_items(golden.catalog).collect()) == sorted(golden.items.collect())
+    batch = attribute_frequency(golden.matches, None, FULL_KEY)
+    assert sorted(counts.current().collect()) == sorted(batch.collect())
