@@ -2,16 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm import exact_dedup
+from tagtally.llm import exact_dedup, mixing, packing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a mix of all sources, weighing 5, 2 and 1 in turn, takes each document."""
+    return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of its exact copies stays and how many there are."""
     marked = exact_dedup.mark_exact_copies(_table(spark, folder, "documents"))
