@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm import exact_dedup, mixing, packing
+from tagtally.llm import exact_dedup, fingerprints, mixing, packing, quality, token_records, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,24 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     marked = exact_dedup.mark_exact_copies(_table(spark, folder, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.coalesce(
         "text_sha256", F.sha2(exact_dedup.normalized("text"), 256)).alias("text_sha256"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edit of it, and their likeness."""
+    return fingerprints.fingerprint_edits(_table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' token ids written as binary records, and what the files then hold."""
+    return token_records.tokenize_to_files(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from the labelled ones."""
+    return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives and looked up again through the capture index."""
+    captures = warc.archive_pages(_table(spark, folder, "pages"))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

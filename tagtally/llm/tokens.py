@@ -1,8 +1,9 @@
 """Token ids of whole texts, with a memory of words already seen.
 
 Most words of a corpus repeat, and encoding a word costs far more than looking it up. A text is cut
-before each single space; both kinds of tokenizer files used here never form a token across such a
-cut, so the ids of the words, in order, are the ids of the text.
+before each single space and around each single line break; both kinds of tokenizer files used here
+never form a token across such a cut, so the ids of the words, in order, are the ids of the text. A
+comma or stop after a letter is a token of its own, so a word met with one is known without it too.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from functools import lru_cache
 import numpy as np
 
 #: Words that a Python worker remembers before it starts anew, and their characters.
-MEMORY_WORDS, MEMORY_CHARS = 600_000, 12_000_000
+MEMORY_WORDS, MEMORY_CHARS = 1_000_000, 15_000_000
 
 #: Characters of text encoded at a time.
 SLICE_CHARS = 1_000_000
 
-#: Where a space follows white space, the cut would part characters that belong together.
-SPACE_RUN = re.compile(r"\s ")
+#: Where white space follows white space, a cut could part characters that belong together.
+SPACE_RUN = re.compile(r"\s[ \n]")
+
+STOPS = (",", ".")
 
 
 class WordEncoder:
@@ -31,6 +34,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.stops = dict(zip(STOPS, self._encode(list(STOPS))))
         self._forget()
 
     def _forget(self) -> None:
@@ -43,9 +47,7 @@ class WordEncoder:
         return [np.array(x.ids, np.uint32)
                 for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember ``words``; one that ends in a space opens its text and so has no space before it."""
-        found = self._encode([w[:-1] if w[-1:] == " " else " " + w for w in words])
+    def _add(self, words: list[str], found: list[np.ndarray]) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.chars += sum(map(len, words))
         ends = self.ends[-1] + np.cumsum([len(x) for x in found])
@@ -54,6 +56,16 @@ class WordEncoder:
         self.ids[self.ends[-1]:ends[-1]] = np.concatenate(found)
         self.ends = np.concatenate([self.ends, ends])
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember ``words``; one that ends in a space opens its line and so has no space before it."""
+        stopped = {w for w in words if w[-1:] in STOPS and w[-2:-1].isalpha()}
+        plain = list((words - stopped).union(w[:-1] for w in stopped).difference(self.known))
+        if plain:
+            self._add(plain, self._encode([w if w == "\n" else w[:-1] if w[-1:] == " " else " " + w for w in plain]))
+        if stopped:
+            parts = [(self.known[w[:-1]], self.stops[w[-1]]) for w in stopped]
+            self._add(list(stopped), [np.append(self.ids[self.ends[at]:self.ends[at + 1]], stop) for at, stop in parts])
+
     def _slice(self, texts: list[str]) -> list[np.ndarray]:
         words, counts, odd = [], [], []
         for at, text in enumerate(texts):
@@ -61,14 +73,18 @@ class WordEncoder:
                 odd.append(at)
                 counts.append(0)
                 continue
-            own = text.split(" ")
-            own[0] += " "
-            words += own
-            counts.append(len(own))
+            before = len(words)
+            for line in text.split("\n"):
+                own = line.split(" ")
+                own[0] += " "
+                words += own
+                words.append("\n")
+            words.pop()
+            counts.append(len(words) - before)
         if len(self.known) > MEMORY_WORDS or self.chars > MEMORY_CHARS:
             self._forget()
         if new := set(words).difference(self.known):
-            self._learn(list(new))
+            self._learn(new)
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
