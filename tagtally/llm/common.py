@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from tagtally.session import new_work_dir
 #: ASCII white space, the only characters that separate words.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Slots of the table that :func:`may_match` marks keys in, one bit each.
+SLOTS = 1 << 24
+
 #: Ways in which one hot group is split over tasks, and the name of the column that splits it.
 SALTS = 512
 SALT = "__group_salt"
@@ -55,3 +60,26 @@ def with_group_facts(rows: DataFrame, keys: list[str], spread_by: str, **facts:
               .agg(F.collect_set(SALT).alias(SALT), *(c.alias(n) for n, c in facts.items()))
               .withColumn(SALT, F.explode(SALT)))
     return salted.join(groups, [*keys, SALT]).drop(SALT)
+
+
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS))
+
+
+def may_match(rows: DataFrame, key: Column, times: int = 1) -> Callable[[Column], Column]:
+    """A test for keys that at least ``times`` of ``rows`` have, to filter a scan with before any shuffle.
+
+    It is true for all such keys, and for a few more that share a slot with one or two others. The
+    table behind it has two megabytes for any input; on very large ones it lets more through.
+    """
+    slots = rows.groupBy(_slot(key).alias("slot")).count().where(F.col("count") >= times)
+    words = slots.groupBy(F.shiftright("slot", 6).alias("id")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
+    table = (rows.sparkSession.range(SLOTS >> 6).join(words, "id", "left")
+             .select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("word"))
+             .agg(F.sort_array(F.collect_list("word"))["bits"])).scalar()
+
+    def test(key: Column) -> Column:
+        word = F.element_at(table, (F.shiftright(_slot(key), 6) + 1).cast("int"))
+        return F.getbit(word, _slot(key).bitwiseAND(F.lit(63)).cast("int")) == 1
+    return test

@@ -12,12 +12,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.llm.common import with_group_facts, without
-
-#: Slots of the table that marks repeated keys, one bit each. The table has this size for any input;
-#: two keys in one slot only cost a needless look at the next level.
-SLOTS = 1 << 24
+from tagtally.llm.common import may_match, with_group_facts, without
 
+#: Characters compared at the second level.
 PREFIX_CHARS = 64
 
 
@@ -27,23 +24,6 @@ def normalized(text: str | Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(SLOTS))
-
-
-def _repeated(rows: DataFrame, key: Column) -> Column:
-    """Whether a row's ``key`` may occur in more than one of ``rows``: true for all that do."""
-    spark = rows.sparkSession
-    slots = rows.groupBy(_slot(key).alias("slot")).count().where("count > 1")
-    words = slots.groupBy(F.shiftright("slot", 6).alias("id")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
-    table = (spark.range(SLOTS >> 6).join(words, "id", "left")
-             .select(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")).alias("word"))
-             .agg(F.sort_array(F.collect_list("word"))["bits"]))
-    word = F.element_at(table.scalar(), (F.shiftright(_slot(key), 6) + 1).cast("int"))
-    return F.getbit(word, _slot(key).bitwiseAND(F.lit(63)).cast("int")) == 1
-
-
 def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the group of equal texts that each row belongs to.
 
@@ -59,8 +39,8 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text = F.coalesce(F.col(text_col), F.lit(""))
     length = F.octet_length(text)
     start = F.struct(length, normalized(F.substring(text, 1, PREFIX_CHARS)))
-    same_length = _repeated(docs, length)
-    same_start = _repeated(docs.where(same_length), start)
+    same_length = may_match(docs, length, times=2)(length)
+    same_start = may_match(docs.where(same_length), start, times=2)(start)
     open_ = same_length & same_start
 
     alone = docs.where(~open_).select(

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm import exact_dedup, fingerprints, mixing, packing, quality, token_records, warc
+from tagtally.llm import exact_dedup, fingerprints, jaccard_join, mixing, packing, quality, surrogates, token_records, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,6 +40,11 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.fingerprint_edits(_table(spark, folder, "documents"))
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are alike to 85 percent."""
+    return jaccard_join.near_copies(_table(spark, folder, "documents"), words=4, threshold=(85, 100))
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """All documents' token ids written as binary records, and what the files then hold."""
     return token_records.tokenize_to_files(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
@@ -54,3 +59,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written as web archives and looked up again through the capture index."""
     captures = warc.archive_pages(_table(spark, folder, "pages"))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def surrogate_texts(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+    """All documents with their personal data replaced by surrogates."""
+    replaced = surrogates.replace_entities(_table(spark, folder, "documents"), key)
+    return replaced.select("doc_id", "text", "n_replaced")

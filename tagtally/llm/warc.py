@@ -146,10 +146,10 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _directory(path: str) -> pd.DataFrame:
+def _directory(path: str) -> list[tuple[str, str, int, int]]:
     store, folder = storage(path)
-    return ds.dataset(folder, format="parquet", filesystem=store).to_table().to_pandas().sort_values(
-        ["first", "file", "at"], ignore_index=True)
+    table = ds.dataset(folder, format="parquet", filesystem=store).to_table(["first", "file", "at", "size"])
+    return sorted(table.to_pandas().itertuples(index=False, name=None))
 
 
 def find_captures(urls: DataFrame, directory: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
@@ -164,12 +164,12 @@ def find_captures(urls: DataFrame, directory: DataFrame, folder: str, url_col: s
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         blocks = _directory(path)
-        firsts = blocks["first"].tolist()
+        firsts = [first for first, *_ in blocks]
         for batch in batches:
             rows = []
             for key in {url_key(url) for url in batch["url"]}:
                 low = max(0, bisect_left(firsts, key) - 1)
-                rows += [(key, *x) for x in blocks.iloc[low:bisect_right(firsts, key)][["file", "at", "size"]].values]
+                rows += [(key, *block[1:]) for block in blocks[low:bisect_right(firsts, key)]]
             yield pd.DataFrame(rows, columns=["key", "file", "at", "size"])
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
