@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 
@@ -83,9 +84,11 @@ class WordEncoder:
             counts.append(len(words) - before)
         if len(self.known) > MEMORY_WORDS or self.chars > MEMORY_CHARS:
             self._forget()
-        if new := set(words).difference(self.known):
-            self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        at = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        if len(unknown := np.flatnonzero(at < 0)):
+            new = [words[k] for k in unknown]
+            self._learn(set(new))
+            at[unknown] = [self.known[w] for w in new]
         starts, sizes = self.ends[at], self.ends[at + 1] - self.ends[at]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
