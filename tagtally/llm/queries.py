@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm import exact_dedup, fingerprints, jaccard_join, mixing, packing, quality, surrogates, token_records, warc
+from tagtally.llm import exact_dedup, fingerprints, jaccard_join, mixing, packing, quality, repeats, surrogates, token_records, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,8 @@ def surrogate_texts(spark: SparkSession, folder: str, key: str = "corpus") -> Da
     """All documents with their personal data replaced by surrogates."""
     replaced = surrogates.replace_entities(_table(spark, folder, "documents"), key)
     return replaced.select("doc_id", "text", "n_replaced")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without the 50-byte strings that earlier documents have."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"), length=50).drop("kept")

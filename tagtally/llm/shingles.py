@@ -34,7 +34,8 @@ VALUES[65:91] = VALUES[97:123]
 VALUES[WHITE] = 0
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, modulo 2 to the 64th."""
     return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, base)]), dtype=np.uint64)
 
 
@@ -46,13 +47,13 @@ class Shingler:
 
     def __init__(self, size: int):
         self.size = size
-        self.powers, self.inverses = _powers(BASE, SLICE_BYTES), _powers(INVERSE, SLICE_BYTES)
+        self.powers, self.inverses = powers(BASE, SLICE_BYTES), powers(INVERSE, SLICE_BYTES)
         self.factors = mix(np.arange(1, size + 1) * 7919) | np.uint64(1)
 
     def _slice(self, texts: list[bytes]) -> list[np.ndarray]:
         data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
         if len(data) > len(self.powers):
-            self.powers, self.inverses = _powers(BASE, len(data)), _powers(INVERSE, len(data))
+            self.powers, self.inverses = powers(BASE, len(data)), powers(INVERSE, len(data))
         white = WHITE[data]
         starts = np.flatnonzero(~white & np.concatenate([[True], white[:-1]]))
         if not len(starts):
