@@ -125,7 +125,8 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "block", "seq", F.col("id").alias(id_col), F.length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"))
     own, changed, after = (F.coalesce(c, empty) for c in ("own", "edited", "next"))
-    return facts.join(prints, ["block", "seq"], "left").select(
+    # An inner join lets both sides read the one shuffled text: an outer one would filter them differently.
+    return facts.join(prints, ["block", "seq"]).select(
         id_col, "n_chars", "edited_sha256", as_text(own).alias("fingerprint"),
         as_text(changed).alias("edited_fingerprint"), likeness(own, changed).alias("near_edited"),
         likeness(own, after).alias("near_next"))
