@@ -13,6 +13,9 @@ from tagtally.session import new_work_dir
 #: ASCII white space, the only characters that separate words.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Spark's setting that removes a query's shuffle files when it is done.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Slots of the table that :func:`may_match` marks keys in, one bit each.
 SLOTS = 1 << 24
 
@@ -24,11 +27,18 @@ SALT = "__group_salt"
 def settled(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
-    Later steps then start from the files, so a lost executor costs no recomputation of ``df``.
+    Later steps then start from the files, so a lost executor costs no recomputation of ``df``, and
+    the shuffle files behind ``df`` can go at once.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, name)
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        # The plan takes the setting from the session when it is made, and so is made anew here.
+        df.select("*").write.parquet(path)
+    finally:
+        spark.conf.unset(CLEANUP) if before is None else spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def without(df: DataFrame, names: list[str], needed: tuple[str, ...] = ()) -> DataFrame:

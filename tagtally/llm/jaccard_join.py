@@ -10,7 +10,8 @@ keys to meet under depends on their size:
   are kept by contents of a cell rather than by single shingle: a passage that thousands of
   documents quote then makes no list of thousands.
 
-The size at which one way gives over to the other is where the cost for the whole corpus is smallest. Sets near it use both, to meet sets on the other side.
+The size at which one way gives over to the other is where the cost for the whole corpus is smallest.
+Sets near it use both, to meet sets on the other side.
 
 A list of k sets is not expanded into all pairs. Each set is first compared with one of its list,
 which joins groups of near copies. Only sets that share a list but no group yet are compared one by

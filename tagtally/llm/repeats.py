@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from tagtally.llm.common import may_match, settled
 from tagtally.llm.shingles import BASE, INVERSE, mix, powers
 
-#: Bytes of the first digit.
-DIGIT = 16
+#: Bytes of the first digit. Fewer take part in the sort with a shorter one, but more of them share it by chance.
+DIGIT = 24
 
 #: Bytes of text handled at a time; a longer text is handled alone. A place in them fits in PLACE_BITS.
 SLICE_BYTES, PLACE_BITS = 1 << 20, np.uint64(32)
