@@ -21,26 +21,29 @@ LO, DENSE = "__lo", "__dense"
 BLOCK_SIZE = 1 << 16
 
 
-def global_row_number(df: DataFrame, order_cols: list[str], out_col: str,
-                      num_partitions: int | None = None, small: bool | None = None) -> DataFrame:
-    """Add ``out_col``: the 1-based position of each row in the order of ``order_cols``.
+def global_row_number(df: DataFrame, order_col: str, out_col: str,
+                      num_parts: int | None = None, small: bool | None = None) -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row in the order of ``order_col``.
 
-    Rows are range-partitioned on the order, numbered inside their partition, and shifted by the
-    number of rows in all earlier partitions. Only that offset table (one row per partition) is
-    ever gathered in one place. Ties are numbered in an arbitrary order.
+    The rows are cut into ranges at boundaries picked from the values themselves. The boundaries are
+    fixed once, as literals, so that the numbering inside a range and the count of the rows before it
+    always speak of the same ranges. Ties are numbered in an arbitrary order; nulls come first.
 
     When ``df`` is checked (or stated, ``small=True``) to be small enough to broadcast, one task
-    numbers it directly, which saves the sampling and extra shuffles.
+    numbers it directly, with the same result.
     """
     if small is None:
         small = fits_broadcast(df)
     if small:
-        return df.withColumn(out_col, F.row_number().over(Window.orderBy(*order_cols)).cast("int"))
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_cols).withColumn(_PART, F.spark_partition_id())
+        return df.withColumn(out_col, F.row_number().over(Window.orderBy(order_col)).cast("int"))
+    n = num_parts or df.sparkSession.sparkContext.defaultParallelism
+    picked = df.select(order_col).where(F.col(order_col).isNotNull()).orderBy(F.xxhash64(order_col)).limit(n - 1)
+    bounds = F.array(*[F.lit(r[0]) for r in picked.collect()])
+    part = F.coalesce(F.size(F.filter(bounds, lambda bound: bound <= F.col(order_col))), F.lit(0))
+    ranged = df.withColumn(_PART, part)
     numbered = ranged.withColumn(
-        _LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*order_cols)))
-    sizes = numbered.groupBy(_PART).agg(F.max(_LOCAL).alias(_SIZE))
+        _LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(order_col)))
+    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     offsets = sizes.select(_PART, F.coalesce(F.sum(_SIZE).over(
         Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_OFFSET))
     return (numbered.join(F.broadcast(offsets), _PART)
@@ -52,13 +55,15 @@ def group_order_stats(keys: DataFrame, group_col: str, order_col: str) -> DataFr
     """Per group: the smallest position (``__lo``) and whether the positions are dense.
 
     A group is dense when its positions are distinct and run without gaps, so the rank of a
-    position is simply ``position - lo + 1``. Needs only the two key columns; the distinct count
-    shuffles key pairs, never whole rows, and each shuffle is keyed finely enough to spread a hot
-    group over all tasks.
+    position is simply ``position - lo + 1``. Distinct positions are counted in bitmaps, which are
+    filled before the shuffle: what crosses the network is a few kilobytes for every 32,768
+    positions, not a row for each.
     """
-    stats = keys.groupBy(group_col).agg(
+    bitmaps = keys.groupBy(group_col, F.bitmap_bucket_number(order_col).alias("__bucket")).agg(
         F.count(F.lit(1)).alias("__n"), F.min(order_col).alias(LO), F.max(order_col).alias("__hi"),
-        F.count_distinct(order_col).alias("__nd"))
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(order_col))).alias("__nd"))
+    stats = bitmaps.groupBy(group_col).agg(
+        F.sum("__n").alias("__n"), F.min(LO).alias(LO), F.max("__hi").alias("__hi"), F.sum("__nd").alias("__nd"))
     dense = (F.col("__n") == F.col("__nd")) & (F.col("__n") == F.col("__hi") - F.col(LO) + 1)
     return stats.select(group_col, LO, dense.alias(DENSE))
 

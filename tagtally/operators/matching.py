@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tagtally.functions.joins import maybe_broadcast
 from tagtally.operators.words import WORD_COLUMNS, distinct_item_words
 
-#: A lexicon keyword can only ever equal a match key made of these characters.
-MATCHABLE_KEY = r"^[A-Z0-9]+$"
+#: A lexicon keyword with any other character can never equal a match key.
+UNMATCHABLE_CHARACTER = "[^A-Z0-9]"
 
 
 def _entry_columns(lexicon: DataFrame) -> list[str]:
@@ -83,7 +83,7 @@ def unmatchable_entries(lexicon: DataFrame) -> DataFrame:
     key = F.col("rev_word")
     reason = (F.when(key.isNull() | (key == F.lit("")), F.lit("null"))
               .when(key.rlike("[a-z]"), F.lit("lower_case"))
-              .when(~key.rlike(MATCHABLE_KEY), F.lit("other_character")))
+              .when(key.rlike(UNMATCHABLE_CHARACTER), F.lit("other_character")))
     return (lexicon.select("rev_word", "main_tag", "sub_tag", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 

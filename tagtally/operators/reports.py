@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.joins import maybe_broadcast
-from tagtally.functions.numbering import global_row_number
 from tagtally.functions.text import label
 
 N = "number_items_containing"
@@ -153,10 +152,10 @@ def sort_by_frequency(report: DataFrame, key_cols=("rev_word",), count_col: str
 def rank_report(report: DataFrame, key_col: str = "rev_word", count_col: str = N) -> DataFrame:
     """Add ``rank`` (1..n, unique) by count descending then key, and return rows in rank order.
 
-    The rank is computed by a range-partitioned numbering, so any report size stays distributed.
+    A report has at most one row per lexicon keyword, so one window ranks it.
     """
-    inverted = report.withColumn("__neg", -F.col(count_col))
-    ranked = global_row_number(inverted, ["__neg", key_col], "rank").drop("__neg")
+    by_count = Window.orderBy(F.desc(count_col), F.asc(key_col))
+    ranked = report.withColumn("rank", F.row_number().over(by_count))
     return ranked.select("rank", *report.columns).orderBy("rank")
 
 

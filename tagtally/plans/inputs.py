@@ -5,18 +5,18 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tagtally.functions.joins import fits_broadcast, spread_small_input
 from tagtally.operators.items import ItemLoad, load_items
 from tagtally.operators.matching import keyword_pairs, match_lexicon
 from tagtally.operators.words import TEXT_FIELDS, extract_words, item_word_sets, union_fields
-from tagtally.sources.catalog import FILES_SCHEMA, list_workbook_files, sheet_catalog
+from tagtally.sources.catalog import FILES_SCHEMA, sheet_catalog
 from tagtally.sources.lexicon import read_lexicon
 from tagtally.sources.listings import read_listings
 from tagtally.sources.stopwords import read_stopwords
 from tagtally.sources.tables import read_table
-from tagtally.sources.workbooks import read_workbooks
 
 VARIANT_SCHEMA = StructType([StructField("group_name", StringType()),
                              StructField("spelling", StringType())])
@@ -36,14 +36,16 @@ class KeywordJob:
 
     ``sheet_files`` lists the export folder (``sheet_name, modified_date, size_bytes``),
     ``listings`` holds the workbook rows, ``lexicon`` the keyword entries and ``stopwords`` the
-    word list. ``limit`` restricts the load to the first workbooks of the catalog.
+    word list. ``limit`` restricts the load to the first workbooks of the catalog, ``sheet_ids`` to
+    those named; only their listing rows are read then.
     ``listing_files`` names the Parquet files behind ``listings``, whose columns a full run checks
     file by file.
     """
 
     def __init__(self, spark: SparkSession, sheet_files: DataFrame, listings: DataFrame,
                  stopwords: DataFrame, lexicon: DataFrame, variants: DataFrame | None = None,
-                 limit: int | None = None, listing_files: str | None = None):
+                 limit: int | None = None, listing_files: str | None = None,
+                 sheet_ids: list[int] | None = None):
         self.spark = spark
         self.sheet_files = sheet_files
         self.listings = listings
@@ -51,11 +53,13 @@ class KeywordJob:
         self.lexicon = lexicon
         self.variants = variants
         self.limit = limit
+        self.sheet_ids = sheet_ids
         #: Where the listing rows are stored as Parquet, when they come from files.
         self.listing_files = listing_files
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, limit: int | None = None) -> "KeywordJob":
+    def from_folder(cls, spark: SparkSession, folder: str, limit: int | None = None,
+                    sheet_ids: list[int] | None = None) -> "KeywordJob":
         """Load the five input tables from ``folder`` (see :data:`TABLE_FILES`)."""
         folder = folder.rstrip("/")
         path = {k: f"{folder}/{v}" for k, v in TABLE_FILES.items()}
@@ -65,21 +69,7 @@ class KeywordJob:
                    stopwords=read_stopwords(spark, path["stopwords"], trusted=True),
                    lexicon=read_lexicon(spark, path["lexicon"]),
                    variants=read_table(spark, path["variants"], VARIANT_SCHEMA, trusted=True),
-                   limit=limit, listing_files=path["listings"])
-
-    @classmethod
-    def from_workbooks(cls, spark: SparkSession, folder: str, lexicon: DataFrame,
-                       stopwords: DataFrame, variants: DataFrame | None = None,
-                       limit: int | None = None) -> "KeywordJob":
-        """Inputs from a folder of item workbooks, decoded on the executors.
-
-        The folder listing gives the catalog; only the workbooks the catalog keeps (all, or the
-        first ``limit``) are opened.
-        """
-        job = cls(spark, sheet_files=list_workbook_files(spark, folder), listings=None,
-                  stopwords=stopwords, lexicon=lexicon, variants=variants, limit=limit)
-        job.listings = read_workbooks(spark, folder, catalog=job.catalog)
-        return job
+                   limit=limit, listing_files=path["listings"], sheet_ids=sheet_ids)
 
     # -- sizes of the small sides, checked once ------------------------------------------------
     @cached_property
@@ -95,11 +85,17 @@ class KeywordJob:
     def catalog(self) -> DataFrame:
         # Not cached: the catalog is one row per workbook and cheap to recompute, and a cached plan
         # would be reused by Spark for a later read of the same folder after its files changed.
-        return sheet_catalog(self.sheet_files, self.limit)
+        catalog = sheet_catalog(self.sheet_files, self.limit)
+        return catalog if self.sheet_ids is None else catalog.where(F.col("sheet_id").isin(self.sheet_ids))
 
     @cached_property
     def load(self) -> ItemLoad:
-        return load_items(self.listings, self.catalog)
+        listings = self.listings
+        if self.limit is not None or self.sheet_ids is not None:
+            # A few names, looked up first: as literals they reach the scan of the listings.
+            names = [r.sheet_name for r in self.catalog.select("sheet_name").collect()]
+            listings = listings.where(F.col("sheet_name").isin(names))
+        return load_items(listings, self.catalog)
 
     @cached_property
     def items(self) -> DataFrame:

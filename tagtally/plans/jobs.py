@@ -51,6 +51,7 @@ from tagtally.sources.listings import LISTING_SCHEMA
 from tagtally.sources.snapshots import (
     export_matches_csv as write_matches_csv,
     export_reports,
+    is_complete,
     load_snapshot,
     read_matches_csv,
     read_reports,
@@ -71,8 +72,13 @@ INSPECTED_SHEET = 4
 REPORTED_SHEET = 5
 
 
-def _job(spark: SparkSession, data_dir: str, limit: int | None = None) -> KeywordJob:
-    return KeywordJob.from_folder(spark, data_dir, limit)
+def _job(spark: SparkSession, data_dir: str, limit: int | None = None,
+         sheet_ids: list[int] | None = None) -> KeywordJob:
+    return KeywordJob.from_folder(spark, data_dir, limit, sheet_ids)
+
+
+def _reported(spark: SparkSession, data_dir: str) -> KeywordJob:
+    return _job(spark, data_dir, sheet_ids=[REPORTED_SHEET])
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -111,7 +117,7 @@ def ingest_listings(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def first_sheets_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items of the first five workbooks only; later workbooks are never joined in."""
+    """Items of the first five workbooks only; later workbooks are never read."""
     return _job(spark, data_dir, limit=FIRST_SHEETS).items
 
 
@@ -129,19 +135,21 @@ def quarantine_blank_category(spark: SparkSession, data_dir: str,
 
 
 def save_item_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the item snapshot (twice, to show overwrite) and read it back whole."""
+    """Write the item snapshot, replacing an earlier one, and read it back whole."""
     path = _out(spark, out_dir, "items")
-    items = _job(spark, data_dir).items
-    save_snapshot(items, path)
-    save_snapshot(items, path)
+    save_snapshot(_job(spark, data_dir).items, path)
     return load_snapshot(spark, path, ITEM_SCHEMA)
 
 
 def load_sheet_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         sheet_id: int = INSPECTED_SHEET) -> DataFrame:
-    """The saved items of one sheet, reading only that sheet's partition."""
+    """The saved items of one sheet, reading only that sheet's partition.
+
+    A finished snapshot in ``out_dir`` is used as it is; without one, the items are saved first.
+    """
     path = _out(spark, out_dir, "items")
-    save_snapshot(_job(spark, data_dir).items, path)
+    if not is_complete(spark, path):
+        save_snapshot(_job(spark, data_dir).items, path)
     return load_snapshot(spark, path, ITEM_SCHEMA, sheet_id=sheet_id)
 
 
@@ -192,7 +200,7 @@ def match_lexicon_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches of sheet 5 under main tag Attributes and sub-tags Colour or Part."""
-    return filter_rows(_job(spark, data_dir).matches, main_tag="Attributes",
+    return filter_rows(_reported(spark, data_dir).matches, main_tag="Attributes",
                        sub_tags=["Colour", "Part"], sheet_id=REPORTED_SHEET)
 
 
@@ -315,7 +323,7 @@ def attribute_frequency_by_category(spark: SparkSession, data_dir: str) -> DataF
 
 def sheet_subtag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """In sheet 5, items with at least one Attributes keyword of each sub-tag."""
-    pairs = _job(spark, data_dir).pairs(tag_cols=("main_tag", "sub_tag"))
+    pairs = _reported(spark, data_dir).pairs(tag_cols=("main_tag", "sub_tag"))
     return subtag_coverage(pairs, REPORTED_SHEET, "Attributes")
 
 
@@ -327,19 +335,19 @@ def subtag_coverage_by_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_attribute_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """In sheet 5, items per keyword of each of the nine attribute sub-tags."""
-    return sheet_frequency(_job(spark, data_dir).pairs(), REPORTED_SHEET, ATTRIBUTE_SUB_TAGS,
+    return sheet_frequency(_reported(spark, data_dir).pairs(), REPORTED_SHEET, ATTRIBUTE_SUB_TAGS,
                            distinct_rows=True)
 
 
 def sheet_colour_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """In sheet 5, items per Colour keyword found in the texts."""
-    return sheet_frequency(_job(spark, data_dir).pairs(), REPORTED_SHEET, ["Colour"],
+    return sheet_frequency(_reported(spark, data_dir).pairs(), REPORTED_SHEET, ["Colour"],
                            distinct_rows=True).select("rev_word", N)
 
 
 def sheet_part_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """In sheet 5, items per Part keyword."""
-    return sheet_frequency(_job(spark, data_dir).pairs(), REPORTED_SHEET, ["Part"],
+    return sheet_frequency(_reported(spark, data_dir).pairs(), REPORTED_SHEET, ["Part"],
                            distinct_rows=True).select("rev_word", N)
 
 

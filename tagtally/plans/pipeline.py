@@ -1,18 +1,16 @@
 """The whole keyword analysis as one restartable run.
 
 Steps, in order: item snapshot (and the quarantined rows), style-word snapshot, description-word
-snapshot, match snapshot with its CSV export, and the attribute report export (headed CSV folders
-and one workbook per sub-tag). Each step reads the
-previous step's written snapshot, which cuts the lineage and lets a restart pick up where a stopped
-run ended.
-
-Every output is written to a fresh staging folder and published by renaming it into place, so a
-reader sees the previous output or the new one, never a half-written folder. A published output
-carries a fingerprint of its inputs and parameters; a rerun with ``resume=True`` reuses an output
-only when the fingerprint (input files with their sizes and times, the input plans and the
-parameters) matches and redoes everything after the first step that does not. The
-replaced version is moved under ``_replaced/`` rather than deleted. Directory renames are atomic
-on HDFS and local file systems; object stores need a table format with atomic commits instead.
+snapshot, match snapshot with its CSV export, and the attribute report export (headed CSV folders).
+Each step reads the previous step's written snapshot, which cuts the lineage and lets a restart pick
+up where a stopped run ended.
+
+Every output is written to a folder of its own under ``versions/``. A small file under ``current/``
+names the version that counts and is replaced in one move, so a reader sees the previous output or the
+new one, and a stop at any moment leaves one of them. A version's name carries a fingerprint of its
+inputs: the details of the listing files, the contents of the small tables, and the parameters. A rerun
+with ``resume=True``, from any process, reuses an output whose fingerprint matches. Earlier versions
+stay until the operator removes them.
 """
 
 from __future__ import annotations
@@ -46,7 +44,6 @@ from tagtally.sources.snapshots import (
 )
 from tagtally.sources.listings import LISTING_SCHEMA
 from tagtally.sources.tables import require_columns_in_every_file
-from tagtally.sources.workbooks import export_report_workbooks
 
 log = logging.getLogger("tagtally")
 
@@ -57,29 +54,48 @@ EXPORTED_BY_ITEM_ID = ("Pattern", "Material", "Structure", "Style", "Shape")
 EXPORTED_BY_FULL_KEY = ("Part",)
 
 
-class _Fs:
-    """Thin access to the Hadoop file system of a path, for renames and marker files."""
+class _Pointers:
+    """Small files that name the current version of each output, replaced in one move."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._path(root).getFileSystem(self._conf)
-
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def exists(self, p: str) -> bool:
-        return bool(self._fs.exists(self._path(p)))
-
-    def mkdirs(self, p: str) -> None:
-        self._fs.mkdirs(self._path(p))
-
-    def touch(self, p: str) -> None:
-        self._fs.create(self._path(p), True).close()
-
-    def rename(self, src: str, dst: str) -> None:
-        if not self._fs.rename(self._path(src), self._path(dst)):
-            raise OSError(f"could not move {src} to {dst}")
+        self._gateway = spark.sparkContext._gateway
+        self._folder = self._jvm.org.apache.hadoop.fs.Path(folder)
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._folder.getFileSystem(conf)
+        self._files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.makeQualified(self._folder).toUri(), conf)
+
+    def _path(self, name: str):
+        return self._fs.makeQualified(self._jvm.org.apache.hadoop.fs.Path(self._folder, name))
+
+    def get(self, name: str) -> str | None:
+        path = self._path(name)
+        if not self._fs.exists(path):
+            return None
+        stream = self._fs.open(path)
+        try:
+            return stream.readUTF()
+        finally:
+            stream.close()
+
+    def set(self, name: str, version: str) -> None:
+        draft = self._path(f"{name}-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        stream.writeUTF(version)
+        stream.close()
+        rename = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._files.rename(draft, self._path(name), options)
+
+
+def contents_signature(df: DataFrame) -> str:
+    """Order-independent digest of the columns and rows of a small table."""
+    row = df.select(F.xxhash64(*df.columns).alias("h")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("h") % F.lit(1 << 31)).alias("s"),
+        F.bit_xor("h").alias("x")).first()
+    return f"{df.schema.simpleString()}:{row.n}:{row.s}:{row.x}"
 
 
 def files_signature(spark: SparkSession, files: list[str]) -> str:
@@ -107,9 +123,6 @@ class RunResult:
     written: list[str] = field(default_factory=list)
     token_counts: list[tuple] = field(default_factory=list)
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
 
 class KeywordRun:
     """Runs the steps of :data:`STEPS` for ``job`` into ``out_dir``."""
@@ -119,57 +132,51 @@ class KeywordRun:
         self.spark = job.spark
         self.root = out_dir.rstrip("/")
         self.resume = resume
-        self.fs = _Fs(self.spark, self.root)
+        self.pointers = _Pointers(self.spark, f"{self.root}/current")
         self.result = RunResult(self.root)
         self._fingerprint = self._input_fingerprint()
 
     # -- bookkeeping -------------------------------------------------------------------------------
     def _input_fingerprint(self) -> str:
         j = self.job
-        files, plans = [], []
-        for df in (j.sheet_files, j.listings, j.stopwords, j.lexicon):
-            files += df.inputFiles()
-            plans.append(str(df.semanticHash()))
-        text = f"limit={j.limit}|{','.join(plans)}|" + files_signature(self.spark, files)
+        small = [contents_signature(df) for df in (j.sheet_files, j.stopwords, j.lexicon)]
+        text = "|".join([f"limit={j.limit}", f"sheets={j.sheet_ids}", *small, j.listings.schema.simpleString(),
+                         files_signature(self.spark, j.listings.inputFiles())])
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
     def _step_fingerprint(self, step: str) -> str:
         self._fingerprint = hashlib.sha1(f"{self._fingerprint}/{step}".encode()).hexdigest()[:16]
         return self._fingerprint
 
-    def _marker(self, path: str, fp: str) -> str:
-        return f"{path}/_fingerprint-{fp}"
-
     def _reusable(self, names: list[str], fp: str) -> bool:
         return self.resume and all(
-            self.fs.exists(f"{self.path(n)}/_SUCCESS") and self.fs.exists(
-                self._marker(self.path(n), fp)) for n in names)
+            (self.pointers.get(name) or "").startswith(f"{name}-{fp}-") for name in names)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder that holds the current version of an output."""
+        version = self.pointers.get(name)
+        if version is None:
+            raise FileNotFoundError(f"{self.root} has no finished {name}")
+        return f"{self.root}/versions/{version}"
 
     def _publish(self, name: str, write, fp: str) -> None:
-        """Write ``name`` through a fresh staging folder, then move it into place."""
-        token = uuid.uuid4().hex[:12]
-        staging = f"{self.root}/_staging/{name}-{token}"
-        write(staging)
-        self.fs.touch(self._marker(staging, fp))
-        target = self.path(name)
-        if self.fs.exists(target):
-            self.fs.mkdirs(f"{self.root}/_replaced")
-            self.fs.rename(target, f"{self.root}/_replaced/{name}-{token}")
-        self.fs.rename(staging, target)
-
-    def _step(self, step: str, outputs: dict) -> None:
+        """Write a new version of ``name`` in full, then make it the current one."""
+        version = f"{name}-{fp}-{uuid.uuid4().hex[:12]}"
+        write(f"{self.root}/versions/{version}")
+        self.pointers.set(name, version)
+
+    def _step(self, step: str, outputs: dict) -> bool:
+        """Write the outputs of a step unless finished ones can be reused; whether it wrote any."""
         fp = self._step_fingerprint(step)
         if self._reusable(list(outputs), fp):
             self.result.reused.append(step)
-            log.info("step %s: reusing committed outputs", step)
-            return
+            log.info("step %s: reusing finished outputs", step)
+            return False
         for name, write in outputs.items():
             self._publish(name, write, fp)
         self.result.written.append(step)
         log.info("step %s: written", step)
+        return True
 
     # -- steps -------------------------------------------------------------------------------------
     def items(self) -> DataFrame:
@@ -186,13 +193,12 @@ class KeywordRun:
         j = self.job
         for step in STEPS:
             if step == "items":
-                load = j.load
-                self._step(step, {
-                    "items": lambda p: self._write_items(load, p),
-                    "quarantine": lambda p: save_snapshot(load.quarantine, p)})
+                written = self._step(step, {
+                    "items": self._write_items,
+                    "quarantine": lambda p: save_snapshot(j.load.quarantine, p)})
             elif step in ("style_words", "description_words"):
                 text = "style_name" if step == "style_words" else "product_description"
-                self._step(step, {step: lambda p, t=text: save_snapshot(
+                written = self._step(step, {step: lambda p, t=text: save_snapshot(
                     extract_words(self.items(), t, j.stopwords, j.stopwords_small)
                     .select(*WORD_COLUMNS), p)})
             elif step == "matches":
@@ -200,14 +206,12 @@ class KeywordRun:
                     all_words = union_fields(self.words("style_words"),
                                              self.words("description_words"))
                     return match_lexicon(all_words, j.lexicon, j.lexicon_small)
-                self._step(step, {
+                written = self._step(step, {
                     "matches": lambda p: save_snapshot(matches(), p),
                     "matches_csv": lambda p: export_matches_csv(self.matches(), p)})
             elif step == "reports":
-                self._step(step, {
-                    "reports": lambda p: export_reports(self.export_table(), p),
-                    "report_workbooks": self._write_report_workbooks})
-            if step == "description_words":
+                written = self._step(step, {"reports": lambda p: export_reports(self.export_table(), p)})
+            if step == "description_words" and written:
                 self.result.token_counts = [tuple(r) for r in token_counts(
                     self.items(), j.stopwords, small=j.stopwords_small).collect()]
                 for field_name, before, after in self.result.token_counts:
@@ -217,16 +221,12 @@ class KeywordRun:
                 break
         return self.result
 
-    def _write_items(self, load, path: str) -> None:
+    def _write_items(self, path: str) -> None:
         """The item snapshot, after every listing file is checked for the declared columns."""
         if self.job.listing_files:
             require_columns_in_every_file(self.spark, self.job.listing_files,
                                           LISTING_SCHEMA.fieldNames())
-        save_snapshot(load.items.select(*ITEM_COLUMNS), path)
-
-    def _write_report_workbooks(self, path: str) -> None:
-        export_report_workbooks(self.export_table(), path).collect()
-        self.fs.touch(f"{path}/_SUCCESS")
+        save_snapshot(self.job.load.items.select(*ITEM_COLUMNS), path)
 
     def export_table(self) -> DataFrame:
         """The exported reports: five sub-tags counted by item id, Part by true items."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -24,13 +25,11 @@ CATALOG_COLUMNS = ["sheet_id", "sheet_name", "modified_date"]
 def list_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of ``folder``: name, modification time and size (``FILES_SCHEMA``).
 
-    Uses the binary-file source without reading file contents; the name is taken from the path.
+    Every file is listed, also those whose names Spark's readers skip (``_`` or ``.`` in front).
     """
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("sheet_name"),
-        F.col("modificationTime").alias("modified_date"),
-        F.col("length").cast("long").alias("size_bytes"))
+    store, path = fs.FileSystem.from_uri(folder)
+    files = [f for f in store.get_file_info(fs.FileSelector(path)) if f.is_file]
+    return spark.createDataFrame([(f.base_name, f.mtime, f.size) for f in files], FILES_SCHEMA)
 
 
 def is_workbook(name: str | Column = "sheet_name", size: str | Column = "size_bytes") -> Column:
@@ -49,7 +48,7 @@ def sheet_catalog(files: DataFrame, limit: int | None = None) -> DataFrame:
     the first ``limit`` workbooks of that order.
     """
     workbooks = files.where(is_workbook()).select("sheet_name", "modified_date")
-    catalog = global_row_number(workbooks, ["sheet_name"], "sheet_id").select(*CATALOG_COLUMNS)
+    catalog = global_row_number(workbooks, "sheet_name", "sheet_id").select(*CATALOG_COLUMNS)
     return first_sheets(catalog, limit) if limit is not None else catalog
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tagtally.sources.tables import read_table
 
@@ -23,16 +22,3 @@ def lexicon_tag_counts(lexicon: DataFrame) -> DataFrame:
     (distinct non-null keywords). Null tags form their own group; case separates groups."""
     return lexicon.groupBy("main_tag", "sub_tag").agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct(LEXICON_KEY).alias("keywords"))
-
-
-#: Header cells of a lexicon workbook and the lexicon column each one fills.
-LEXICON_HEADERS = {"RevWord": "rev_word", "MainTag": "main_tag", "SubTag": "sub_tag"}
-
-LEXICON_SCHEMA = StructType([StructField(c, StringType()) for c in LEXICON_REQUIRED])
-
-
-def read_lexicon_workbook(spark: SparkSession, path: str) -> DataFrame:
-    """The lexicon from a workbook whose first row is the header (see :data:`LEXICON_HEADERS`)."""
-    from tagtally.sources.workbooks import read_workbooks
-
-    return read_workbooks(spark, path, LEXICON_SCHEMA, LEXICON_HEADERS, skip=0)

@@ -33,6 +33,7 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
 def union_sheets(*frames: DataFrame) -> DataFrame:
     """Rows of separately loaded workbooks appended by column name, duplicates kept.
 
-    A folder read in one scan needs no union; this is for frames loaded one by one.
+    A folder read in one scan needs no union; this is for frames loaded one by one. A frame that lacks
+    a column of the others fails.
     """
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return reduce(lambda a, b: a.unionByName(b), frames)

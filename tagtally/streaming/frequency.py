@@ -1,62 +1,39 @@
 """Running items-per-keyword counts while listing rows stream in.
 
-Each arriving row contributes its distinct (keyword, sub-tag) pairs. A stateful de-duplication on
-the row's position (workbook, row index) makes a row delivered again, or a copy of it, count once:
-copies of a position are equal rows, so de-duplicating rows is exact and keeps one small key per
-row instead of one per matched pair. A streaming aggregation keeps the counts, one state row per
-keyword and sub-tag. No watermark is set: late rows always count, so the de-duplication state
-grows with the rows seen; use the RocksDB state store for large runs. The complete result is
-rewritten after every micro-batch; it is bounded by the lexicon's keywords.
+The counts are kept per workbook, beside the item table that :class:`~tagtally.streaming.items.ItemStream`
+maintains. A batch recounts the workbooks it touched, from their items, so a row that is delivered again
+or late changes nothing it should not, and no state grows with the rows seen. The catalog is applied when
+the counts are read: a workbook may be listed after its rows have arrived.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tagtally.functions.joins import maybe_broadcast
-from tagtally.functions.text import clean_cell
 from tagtally.operators.matching import keyword_pairs
 from tagtally.operators.reports import N
 from tagtally.operators.words import item_word_sets
+from tagtally.streaming.items import ItemStream, replace_sheets
 
-POSITION = ("sheet_name", "row_index")
 
+class KeywordCountStream(ItemStream):
+    """The item table under ``out_dir`` and its items per keyword and workbook."""
 
-def keyword_count_stream(rows: DataFrame, catalog: DataFrame, stopwords: DataFrame,
-                         lexicon: DataFrame) -> DataFrame:
-    """Streaming ``sub_tag, rev_word, number_items_containing`` over arriving listing rows.
+    def __init__(self, spark: SparkSession, out_dir: str, stopwords: DataFrame, lexicon: DataFrame):
+        super().__init__(spark, out_dir)
+        self.stopwords, self.lexicon = stopwords, lexicon
+        self.counts = f"{self.root}/counts"
 
-    Rows of files outside ``catalog`` and rows without a category are skipped, as in the item
-    load; a workbook position is one item.
-    """
-    kept = (rows.join(maybe_broadcast(catalog.select("sheet_name")), "sheet_name", "left_semi")
-            .where(clean_cell("category").isNotNull())
-            .dropDuplicates(list(POSITION)))
-    sets = item_word_sets(kept, stopwords, keep=POSITION)
-    pairs = keyword_pairs(sets, lexicon)
-    return pairs.groupBy("sub_tag", "rev_word").agg(F.count(F.lit(1)).alias(N))
+    def rebuild(self, touched: DataFrame) -> None:
+        super().rebuild(touched)
+        items = self.spark.read.parquet(self.stored).join(touched, "sheet_name", "left_semi")
+        pairs = keyword_pairs(item_word_sets(items, self.stopwords, keep=("sheet_name", "item_id")), self.lexicon)
+        replace_sheets(pairs.groupBy("sheet_name", "sub_tag", "rev_word").agg(F.count(F.lit(1)).alias(N)), self.counts)
 
-
-class KeywordCountStream:
-    """Maintains the running counts as a Parquet table under ``out_dir``."""
-
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.path = out_dir.rstrip("/") + "/counts"
-
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.path)
-
-    def start(self, counts: DataFrame, checkpoint_dir: str,
-              available_now: bool = False) -> StreamingQuery:
-        writer = (counts.writeStream.outputMode("complete").foreachBatch(self._publish)
-                  .option("checkpointLocation", checkpoint_dir))
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        return writer.start()
-
-    def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(
-            "sub_tag", "rev_word", F.col(N).cast("long").alias(N))
+    def current(self, catalog: DataFrame) -> DataFrame:
+        """``sub_tag, rev_word, number_items_containing`` over the workbooks of ``catalog``."""
+        counts = self.spark.read.parquet(self.counts)
+        return (counts.join(maybe_broadcast(catalog.select("sheet_name")), "sheet_name", "left_semi")
+                .groupBy("sub_tag", "rev_word").agg(F.sum(N).alias(N)))

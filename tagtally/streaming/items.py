@@ -28,12 +28,19 @@ _LANDED_SCHEMA = StructType([*[f for f in LISTING_SCHEMA.fields if f.name != "sh
 _STORED = [c for c in ITEM_COLUMNS if c not in ("sheet_id", "modified_date")]
 
 
-def listing_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Listing rows arriving as Parquet files in ``source_dir``, read by the declared schema."""
-    reader = spark.readStream.schema(LISTING_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+def listing_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Listing rows arriving as Parquet files in ``source_dir``, read by the declared schema.
+
+    A batch takes at most ``files_per_batch`` files, so a backlog is worked off in steps.
+    """
+    return (spark.readStream.schema(LISTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(source_dir))
+
+
+def replace_sheets(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as one partition per workbook; those of other workbooks stay as they are."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("sheet_name").parquet(path))
 
 
 class ItemStream:
@@ -47,23 +54,17 @@ class ItemStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch, then rebuild the items of the workbooks it touched."""
-        batch = batch.select(*LISTING_COLUMNS).persist()
-        try:
-            (batch.write.mode("overwrite").partitionBy("sheet_name")
-             .parquet(f"{self.landing}/batch_id={batch_id}"))
-            # The workbook names of one micro-batch: at most one per row of the batch, which the
-            # trigger's file limit bounds. As literals they prune the landing folders to read.
-            touched = [r.sheet_name for r in batch.select("sheet_name").distinct().collect()]
-        finally:
-            batch.unpersist()
-        if not touched:
-            return
+        landed = f"{self.landing}/batch_id={batch_id}"
+        batch.select(*LISTING_COLUMNS).write.mode("overwrite").partitionBy("sheet_name").parquet(landed)
+        self.rebuild(self.spark.read.schema(_LANDED_SCHEMA).parquet(landed).select("sheet_name").distinct())
+
+    def rebuild(self, touched: DataFrame) -> None:
+        """Replace the items of the workbooks in ``touched`` (``sheet_name``) by those of all landed rows."""
         rows = (self.spark.read.schema(_LANDED_SCHEMA).parquet(self.landing)
-                .where(F.col("sheet_name").isin(touched)).select(*LISTING_COLUMNS))
+                .join(touched, "sheet_name", "left_semi").select(*LISTING_COLUMNS))
         items = (clean_cells(number_items(rows, "sheet_name", "row_index"))
                  .where(F.col("category").isNotNull()).select(*_STORED))
-        (items.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sheet_name").parquet(self.stored))
+        replace_sheets(items, self.stored)
 
     def start(self, stream: DataFrame, checkpoint_dir: str, available_now: bool = False,
               processing_time: str | None = None) -> StreamingQuery:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagtally.operators.items import sheet_item_counts
 from tagtally.plans.inputs import KeywordJob
 from tagtally.plans.pipeline import STEPS, KeywordRun
-from tagtally.sources.workbooks import sheet_rows
+
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def snapshot(run, name):
@@ -27,12 +31,6 @@ def test_run_then_resume_reuses_everything(spark, golden, scratch):
     exported = {(r.sub_tag, r.rev_word, r.number_items_containing)
                 for r in first.exported_reports().collect()}
     assert ("Pattern", "FLORAL", 2) in exported and ("Part", "SLEEVE", 3) in exported
-    books = first.path("report_workbooks")
-    assert {"Pattern.xlsx", "Part.xlsx"} <= set(os.listdir(books))
-    with open(os.path.join(books, "Pattern.xlsx"), "rb") as f:
-        rows = [cells for _, cells in sheet_rows(f.read())][1:]
-    pattern = sorted(((w, n) for t, w, n in exported if t == "Pattern"), key=lambda r: (-r[1], r[0]))
-    assert [(c[0], int(c[1])) for c in rows] == pattern
     again = KeywordRun(golden, f"{scratch}/out")
     again.run()
     assert again.result.reused == list(STEPS) and again.result.written == []
@@ -43,10 +41,11 @@ def test_interrupted_run_resumes_to_the_same_outputs(spark, golden, scratch):
     whole.run()
     part = KeywordRun(golden, f"{scratch}/part")
     part.run(stop_after="style_words")
-    assert not os.path.exists(f"{scratch}/part/matches")
+    with pytest.raises(FileNotFoundError):
+        part.path("matches")
     # Made-up leftovers of a write that died midway.
-    os.makedirs(f"{scratch}/part/_staging/description_words-dead", exist_ok=True)
-    open(f"{scratch}/part/_staging/description_words-dead/part-0.parquet", "w").close()
+    os.makedirs(f"{scratch}/part/versions/description_words-dead", exist_ok=True)
+    open(f"{scratch}/part/versions/description_words-dead/part-0.parquet", "w").close()
     resumed = KeywordRun(golden, f"{scratch}/part")
     resumed.run()
     assert resumed.result.reused == ["items", "style_words"]
@@ -69,4 +68,28 @@ def test_refresh_after_new_workbook_rebuilds(spark, golden_dir, scratch):
     fresh = {(r.sheet_id, r.items) for r in sheet_item_counts(full.catalog, full.items).collect()}
     assert counts == fresh
     assert {r.sheet_id for r in run.items().where("sheet_name = 'sheet2.xlsx'").collect()} == {2}
-    assert os.listdir(f"{out}/_replaced")
+    versions = [v for v in os.listdir(f"{out}/versions") if v.startswith("items-")]
+    assert len(versions) == 2 and os.path.basename(run.path("items")) in versions
+
+
+RUN_IN_A_PROCESS = """
+import sys
+from tagtally.plans.inputs import KeywordJob
+from tagtally.plans.pipeline import KeywordRun
+from tagtally.session import build_session
+
+tables, out, stop_after = sys.argv[1:]
+spark = build_session("local[2]", conf={"spark.ui.enabled": "false", "spark.checkpoint.dir": f"file://{out}/checkpoints"})
+run = KeywordRun(KeywordJob.from_folder(spark, tables), f"file://{out}/run")
+run.run(stop_after or None)
+print("REUSED", *run.result.reused)
+"""
+
+
+def test_another_process_resumes_the_run(golden_dir, scratch):
+    def start(stop_after):
+        done = subprocess.run([sys.executable, "-c", RUN_IN_A_PROCESS, golden_dir, scratch, stop_after],
+                              capture_output=True, text=True, check=True, cwd=ROOT)
+        return done.stdout.partition("REUSED")[2].split()
+    assert start("style_words") == []
+    assert start("") == ["items", "style_words"]

@@ -6,8 +6,12 @@ import glob
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tagtally.functions.numbering import global_row_number
+from tagtally.sources.listings import union_sheets
+
 from tagtally.operators.reports import N
 from tagtally.plans.schemas import ITEM_SCHEMA
 from tagtally.sources.catalog import list_workbook_files, sheet_catalog
@@ -33,14 +37,32 @@ def test_catalog_from_a_folder(spark, scratch):
         (1, "A.xlsx"), (2, "a.xlsx"), (3, "b.xlsx")]
 
 
-def test_distributed_catalog_numbering(spark):
-    files = spark.createDataFrame([(f"w{i:04d}.xlsx", None, 1) for i in range(300, 0, -1)],
-                                  "sheet_name string, modified_date timestamp, size_bytes bigint")
-    from tagtally.functions.numbering import global_row_number
-    numbered = global_row_number(files, ["sheet_name"], "sheet_id", num_partitions=5,
-                                 small=False).collect()
-    assert sorted((r.sheet_id, r.sheet_name) for r in numbered) == [
-        (i, f"w{i:04d}.xlsx") for i in range(1, 301)]
+def test_catalog_numbers_many_workbooks_in_name_order(spark):
+    count = 500_000
+    # Made-up names in no particular order, each with its rank behind it.
+    name = F.format_string("%06d.xlsx", "id")
+    files = (spark.range(0, count, 1, 7).orderBy(F.xxhash64("id"))
+             .select(name.alias("sheet_name"), F.timestamp_seconds("id").alias("modified_date"),
+                     F.lit(1).cast("long").alias("size_bytes")))
+    numbered = global_row_number(files, "sheet_name", "sheet_id", num_parts=9, small=False)
+    rank = F.substring("sheet_name", 1, 6).cast("int") + 1
+    row = numbered.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("sheet_id") != rank).alias("wrong"),
+                       F.count_if(F.unix_timestamp("modified_date") != rank - 1).alias("moved")).first()
+    assert (row.n, row.wrong, row.moved) == (count, 0, 0)
+
+
+def test_numbering_with_nulls_and_an_empty_table(spark):
+    rows = spark.createDataFrame([("b",), (None,), ("a",)], "name string")
+    got = {r.name: r.n for r in global_row_number(rows, "name", "n", num_parts=3, small=False).collect()}
+    assert got == {None: 1, "a": 2, "b": 3}
+    assert not global_row_number(rows.where("false"), "name", "n", small=False).count()
+
+
+def test_separately_loaded_sheets_need_the_same_columns(spark):
+    one = spark.createDataFrame([(1, "x")], "a int, b string")
+    assert union_sheets(one, one.select("b", "a")).count() == 2
+    with pytest.raises(AnalysisException):
+        union_sheets(one, one.select("a"))
 
 
 def test_missing_column_names_the_file(spark, scratch):

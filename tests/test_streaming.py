@@ -1,12 +1,13 @@
-"""Streaming ingest and running counts equal the batch results, across a restart."""
+"""Streaming ingest and running counts equal the batch results, across restarts."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tagtally.operators.reports import FULL_KEY, attribute_frequency
-from tagtally.streaming.frequency import KeywordCountStream, keyword_count_stream
-from tagtally.streaming.items import ItemStream, listing_stream
+from tagtally.streaming.frequency import KeywordCountStream
+from tagtally.streaming.items import listing_stream
 
 
 def arrive(listings, source, part):
@@ -14,37 +15,20 @@ def arrive(listings, source, part):
     listings.where(chunk == F.lit(part)).coalesce(1).write.mode("append").parquet(source)
 
 
-def test_item_stream_and_counts(spark, golden, scratch):
+# The second case delivers part 1 again in a file of its own: copies of rows already seen.
+@pytest.mark.parametrize("arrivals", [([2, 0], [1]), ([0, 1, 2], [1])])
+def test_item_stream_and_counts(spark, golden, scratch, arrivals):
     source = f"{scratch}/source"
-    items = ItemStream(spark, f"{scratch}/items")
-    counts = KeywordCountStream(spark, f"{scratch}/counts")
-    for parts in ([2, 0], [1]):
-        for p in parts:
-            arrive(golden.listings, source, p)
-        items.start(listing_stream(spark, source, files_per_batch=1), f"{scratch}/ck-items",
-                    available_now=True).awaitTermination()
-        stream = keyword_count_stream(listing_stream(spark, source), golden.catalog,
-                                      golden.stopwords, golden.lexicon)
-        counts.start(stream, f"{scratch}/ck-counts", available_now=True).awaitTermination()
-    assert sorted(items.current_items(golden.catalog).collect()) == sorted(golden.items.collect())
+    counts = KeywordCountStream(spark, f"{scratch}/table", golden.stopwords, golden.lexicon)
+    for parts in arrivals:
+        for part in parts:
+            arrive(golden.listings, source, part)
+        counts.start(listing_stream(spark, source, files_per_batch=1), f"{scratch}/checkpoint",
+                     available_now=True).awaitTermination()
+    assert sorted(counts.current_items(golden.catalog).collect()) == sorted(golden.items.collect())
     batch = attribute_frequency(golden.matches, None, FULL_KEY)
-    assert sorted(counts.current().collect()) == sorted(batch.collect())
-
-
-def test_rows_delivered_again_count_once(spark, golden, scratch):
-    source = f"{scratch}/source"
-    items = ItemStream(spark, f"{scratch}/items")
-    counts = KeywordCountStream(spark, f"{scratch}/counts")
-    # Every part arrives, then part 1 arrives a second time in a file of its own: copies of rows
-    # already seen, at the same positions.
-    for parts in ([0, 1, 2], [1]):
-        for p in parts:
-            arrive(golden.listings, source, p)
-        items.start(listing_stream(spark, source, files_per_batch=1), f"{scratch}/ck-items",
-                    available_now=True).awaitTermination()
-        stream = keyword_count_stream(listing_stream(spark, source, files_per_batch=1),
-                                      golden.catalog, golden.stopwords, golden.lexicon)
-        counts.start(stream, f"{scratch}/ck-counts", available_now=True).awaitTermination()
-    assert sorted(items.current_items(golden.catalog).collect()) == sorted(golden.items.collect())
-    batch = attribute_frequency(golden.matches, None, FULL_KEY)
-    assert sorted(counts.current().collect()) == sorted(batch.collect())
+    assert sorted(counts.current(golden.catalog).collect()) == sorted(batch.collect())
+    # A workbook that the catalog lists only after its rows arrived counts from then on.
+    some = golden.catalog.where("sheet_id < 4")
+    fewer = attribute_frequency(golden.matches.where("sheet_id < 4"), None, FULL_KEY)
+    assert sorted(counts.current(some).collect()) == sorted(fewer.collect())
