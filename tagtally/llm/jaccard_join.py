@@ -15,7 +15,9 @@ Sets near it use both, to meet sets on the other side.
 
 A list of k sets is not expanded into all pairs. Each set is first compared with one of its list,
 which joins groups of near copies. Only sets that share a list but no group yet are compared one by
-one; with that, no link between groups is missed.
+one; with that, no link between groups is missed. Sketches of the sets rule most of these pairs out
+where the list is joined with itself, before they become rows: each element flips one bit of a sketch,
+so two sets differ in at least as many elements as their sketches do in bits.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.llm.common import may_match, settled, with_group_facts, without
@@ -42,6 +44,9 @@ MOST_SMALL = 40
 #: sets have it too and are scanned for nothing; a subset is nearly the whole set.
 CELL_COST = 4
 
+#: The columns of a set's sketch, 64 bits each.
+SKETCH = [f"bits{k}" for k in range(8)]
+
 SUBSET, CELL, WHOLE = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 
 
@@ -192,36 +197,55 @@ def _lists(rows: DataFrame, words: int, links: Links) -> DataFrame:
 
 
 def _sets(rows: DataFrame, measured: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node, elements`` of the given nodes, read from one text each."""
+    """``node, elements``, their number ``n`` and the sketch of the given nodes, read from one text each."""
     def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "elements": [s.view(np.int64) for s in shingler(batch["text"])]})
+            sets = list(shingler(batch["text"]))
+            flips = [np.bincount((s % np.uint64(64 * len(SKETCH))).astype(np.int64), minlength=64 * len(SKETCH)) & 1 for s in sets]
+            bits = np.packbits(np.array(flips, np.uint8).reshape(len(sets), -1), axis=1).view(np.int64)
+            yield pd.DataFrame({"node": batch["node"], "elements": [s.view(np.int64) for s in sets], "n": [len(s) for s in sets],
+                                **{name: bits[:, k] for k, name in enumerate(SKETCH)}})
 
     texts = settled(measured.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")), "set-texts")
     chosen = rows.where(may_match(texts, F.col("row"))(F.col("row"))).join(texts, "row")
-    return settled(chosen.select("node", "text").mapInPandas(elements, "node long, elements array<long>"), "sets")
+    return settled(chosen.select("node", "text").mapInPandas(
+        elements, f"node long, elements array<long>, n long, {' long, '.join(SKETCH)} long"), "sets")
+
+
+def _sketches(sets: DataFrame, name: str) -> DataFrame:
+    """The sketches of ``sets`` with all columns named after ``name``."""
+    return sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ["n", *SKETCH]))
+
+
+def _may_link(links: Links) -> Column:
+    """Whether the sketches of ``a`` and ``b`` leave it open that the sets reach the threshold."""
+    differ = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH), F.lit(0))
+    return differ * (links.part + links.whole) <= (F.col("a_n") + F.col("b_n")) * (links.whole - links.part)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, links: Links) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets reach the threshold."""
     first = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))
+    pairs = (pairs.join(_sketches(sets, "a"), "a").join(_sketches(sets, "b"), "b")
+             .where(_may_link(links)).select("a", "b"))
     common = F.size(F.array_intersect("x", "y"))
     total = F.size("x") + F.size("y")
     return settled(pairs.join(first, "a").join(second, "b").where(
         common.cast("long") * (links.part + links.whole) >= total.cast("long") * links.part).select("a", "b"), "links")
 
 
-def _between_groups(lists: DataFrame, groups: DataFrame, tested: DataFrame) -> DataFrame:
-    """Untested pairs of sets that share a list but no group."""
+def _between_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, links: Links) -> DataFrame:
+    """Pairs of sets that share a list but no group and may link by their sketches."""
     members = lists.select("key", "node").union(lists.select("key", "leader").distinct())
     named = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_ = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     named = settled(named.join(open_.select("key"), "key"), "open-lists")
-    other = named.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    return settled(named.withColumnRenamed("node", "a").join(other, "key").where("a < b and component != other")
-                   .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
+    one = named.select("key", F.col("node").alias("a"), "component").join(_sketches(sets, "a"), "a")
+    other = named.select("key", F.col("node").alias("b"), F.col("component").alias("other")).join(_sketches(sets, "b"), "b")
+    apart = (F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & _may_link(links)
+    return settled(one.join(other, (one["key"] == other["key"]) & apart).select("a", "b").distinct(), "pairs")
 
 
 def near_copies(docs: DataFrame, words: int = 5, threshold: tuple[int, int] = (80, 100),
@@ -248,7 +272,7 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: tuple[int, int] = (8
     sets = _sets(rows, measured, lists.select("node").union(lists.select("leader")).distinct(), words)
     pairs = settled(lists.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
     found = _linked(pairs, sets, links)
-    rest = _linked(_between_groups(lists, components(found), pairs), sets, links)
+    rest = _linked(_between_groups(lists, components(found), sets, links), sets, links)
     groups = components(found.union(rest))
 
     named = measured.where("node is not null").join(groups, "node", "left").select(
