@@ -16,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Spark's setting that removes a query's shuffle files when it is done.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+#: From here on a size estimate only says that Spark knows nothing.
+UNKNOWN_BYTES = 1 << 60
+
 #: Slots of the table that :func:`may_match` marks keys in, one bit each.
 SLOTS = 1 << 24
 
@@ -50,8 +53,13 @@ def without(df: DataFrame, names: list[str], needed: tuple[str, ...] = ()) -> Da
 
 
 def parts_for(df: DataFrame, part_bytes: int) -> int:
-    """Partitions of about ``part_bytes`` each for the estimated size of ``df``; one per core at least."""
-    return max(df.sparkSession.sparkContext.defaultParallelism, estimated_bytes(df) // part_bytes + 1)
+    """Partitions of about ``part_bytes`` each for the estimated size of ``df``; one per core at least.
+
+    Spark takes a table of unknown size for an endless one; it gets the session's number of partitions.
+    """
+    size, spark = estimated_bytes(df), df.sparkSession
+    parts = size // part_bytes + 1 if size < UNKNOWN_BYTES else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, parts)
 
 
 def salt_of(*cols: str | Column) -> Column:

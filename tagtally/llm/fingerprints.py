@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtally.functions.joins import estimated_bytes
 from tagtally.llm.common import parts_for
 
 #: Bins, and so samples in a full fingerprint. The error of a likeness is about half their square root.
@@ -73,8 +72,7 @@ def with_next_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     low, high = rows.agg(F.min("id"), F.max("id")).first()
     low, high = low or 0, high or 0
-    blocks = max(docs.sparkSession.sparkContext.defaultParallelism, estimated_bytes(docs) // BLOCK_BYTES + 1)
-    width = (high - low) // blocks + 1
+    width = (high - low) // parts_for(docs, BLOCK_BYTES) + 1
     rows = rows.withColumn("block", F.floor((F.coalesce("id", F.lit(high)) - low) / width))
 
     firsts = rows.groupBy("block").agg(F.min("id").alias("id"))
