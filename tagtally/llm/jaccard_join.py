@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 from math import comb
 
@@ -44,8 +44,8 @@ MOST_SMALL = 40
 #: sets have it too and are scanned for nothing; a subset is nearly the whole set.
 CELL_COST = 4
 
-#: The columns of a set's sketch, 64 bits each.
-SKETCH = [f"bits{k}" for k in range(8)]
+#: The columns of a set's sketch, 64 bits each, and how many it is folded to for every list it is in.
+SKETCH, IN_LISTS = [f"bits{k}" for k in range(8)], 2
 
 SUBSET, CELL, WHOLE = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
 
@@ -213,14 +213,15 @@ def _sets(rows: DataFrame, measured: DataFrame, nodes: DataFrame, words: int) ->
         elements, f"node long, elements array<long>, n long, {' long, '.join(SKETCH)} long"), "sets")
 
 
-def _sketches(sets: DataFrame, name: str) -> DataFrame:
-    """The sketches of ``sets`` with all columns named after ``name``."""
-    return sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ["n", *SKETCH]))
+def _sketches(sets: DataFrame, name: str, width: int) -> DataFrame:
+    """The sketches of ``sets`` folded to ``width`` columns, all named after ``name``."""
+    folded = [reduce(Column.bitwiseXOR, map(F.col, SKETCH[k::width])).alias(f"{name}_bits{k}") for k in range(width)]
+    return sets.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), *folded)
 
 
-def _may_link(links: Links) -> Column:
+def _may_link(links: Links, width: int) -> Column:
     """Whether the sketches of ``a`` and ``b`` leave it open that the sets reach the threshold."""
-    differ = sum((F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"a_bits{k}").bitwiseXOR(F.col(f"b_bits{k}"))) for k in range(width)), F.lit(0))
     return differ * (links.part + links.whole) <= (F.col("a_n") + F.col("b_n")) * (links.whole - links.part)
 
 
@@ -228,8 +229,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, links: Links) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets reach the threshold."""
     first = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))
-    pairs = (pairs.join(_sketches(sets, "a"), "a").join(_sketches(sets, "b"), "b")
-             .where(_may_link(links)).select("a", "b"))
+    pairs = (pairs.join(_sketches(sets, "a", len(SKETCH)), "a").join(_sketches(sets, "b", len(SKETCH)), "b")
+             .where(_may_link(links, len(SKETCH))).select("a", "b"))
     common = F.size(F.array_intersect("x", "y"))
     total = F.size("x") + F.size("y")
     return settled(pairs.join(first, "a").join(second, "b").where(
@@ -242,9 +243,9 @@ def _between_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, links:
     named = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_ = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     named = settled(named.join(open_.select("key"), "key"), "open-lists")
-    one = named.select("key", F.col("node").alias("a"), "component").join(_sketches(sets, "a"), "a")
-    other = named.select("key", F.col("node").alias("b"), F.col("component").alias("other")).join(_sketches(sets, "b"), "b")
-    apart = (F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & _may_link(links)
+    one = named.select("key", F.col("node").alias("a"), "component").join(_sketches(sets, "a", IN_LISTS), "a")
+    other = named.select("key", F.col("node").alias("b"), F.col("component").alias("other")).join(_sketches(sets, "b", IN_LISTS), "b")
+    apart = (F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & _may_link(links, IN_LISTS)
     return settled(one.join(other, (one["key"] == other["key"]) & apart).select("a", "b").distinct(), "pairs")
 
 
