@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -21,13 +23,29 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "tagtally",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with :data:`DEFAULT_CONF`, overridden by ``conf``."""
+    """Create or reuse a session with :data:`DEFAULT_CONF`, overridden by ``conf``.
+
+    The package is shipped to the executors, see :func:`ship_package`.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, which run some of its functions in Python.
+
+    Needed where it is not installed on every machine; a second call for a session does nothing.
+    """
+    package, name = Path(__file__).parent, "tagtally.zip"
+    if name not in spark.sparkContext._python_includes:
+        folder = tempfile.mkdtemp(prefix="tagtally-package-")
+        spark.sparkContext.addPyFile(shutil.make_archive(f"{folder}/tagtally", "zip", package.parent, package.name))
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -93,3 +93,22 @@ def test_another_process_resumes_the_run(golden_dir, scratch):
         return done.stdout.partition("REUSED")[2].split()
     assert start("style_words") == []
     assert start("") == ["items", "style_words"]
+
+
+INGEST_ELSEWHERE = """
+import sys
+root, tables, out = sys.argv[1:]
+sys.path.insert(0, root)
+from tagtally.plans import jobs
+from tagtally.session import build_session
+
+spark = build_session("local[2]", conf={"spark.ui.enabled": "false", "spark.checkpoint.dir": f"file://{out}/checkpoints"})
+print("ITEMS", jobs.ingest_listings(spark, tables).count())
+"""
+
+
+def test_executors_get_the_package(golden, golden_dir, scratch):
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", INGEST_ELSEWHERE, ROOT, golden_dir, scratch],
+                          capture_output=True, text=True, check=True, cwd=scratch, env=env)
+    assert done.stdout.split()[-2:] == ["ITEMS", str(KeywordJob.from_folder(golden.spark, golden_dir).items.count())]
