@@ -1,11 +1,10 @@
 """Document fingerprints by consistent weighted sampling.
 
 A document is a set of weighted terms: its pairs of neighbouring words, each with its number of
-occurrences. For every term, numbers drawn from gamma and uniform distributions (seeded by the term
-alone) turn its weight into a step ``t`` and a rank; among the terms of one bin, the one of the lowest
-rank is the sample, together with its step. Two documents agree on a sample with a probability equal
-to their generalised Jaccard similarity, the sum of the smaller weights over that of the larger ones.
-A hash deals the terms out to the bins, so each term is drawn for once and not once per sample.
+occurrences. Every occurrence, a term with its turn, is ranked anew for each of the samples by a hash of
+these alone, and the lowest rank is the sample. So a term is drawn in proportion to its weight, and two
+documents agree on a sample with a probability equal to their generalised Jaccard similarity, the sum
+of the smaller weights over that of the larger ones.
 
 The work is plain DataFrame code. Text is shuffled once, by blocks of neighbouring ids, and all
 counting and sampling happens inside a block.
@@ -18,15 +17,22 @@ from pyspark.sql import functions as F
 
 from tagtally.llm.common import parts_for
 
-#: Bins, and so samples in a full fingerprint. The error of a likeness is about half their square root.
+#: Samples in a fingerprint. The error of a likeness is about half of one over their square root.
 SAMPLES = 128
 
+#: Only ranks in the lowest part are compared, a part in which each sample of a text expects so many.
+#: That none is there, and the sample missing, has a chance of one in ten thousand million.
+EXPECTED = 23
+
 #: Compressed text in one block of neighbouring documents, and in one task.
 BLOCK_BYTES, TASK_BYTES = 1 << 20, 4 << 20
 
-#: A sample's bits; the number of its bin stands above them. Samples of the edited text are marked.
+#: A sample's bits; its number stands above them. Samples of the edited text are marked.
 SAMPLE_BITS, EDITED = 16, 1 << 40
 
+#: Bits of a rank.
+RANK_BITS = 62
+
 
 def word_pairs(text: Column) -> Column:
     """Hashes of all pairs of neighbouring words; the last word counts once more, alone."""
@@ -34,31 +40,18 @@ def word_pairs(text: Column) -> Column:
     return F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
 
 
-def _uniform(bits: Column) -> Column:
-    return (bits.bitwiseAND(F.lit((1 << 32) - 1)) + 1) / F.lit(float(1 << 32))
-
-
-def _ranked_sample(term: Column, weight: Column) -> Column:
-    """A term's rank in its bin, and below it the sample that it stands for, in one number."""
-    a, b, c = (F.xxhash64(term, F.lit(k)) for k in range(3))
-    r = -F.log(_uniform(a) * _uniform(F.shiftrightunsigned(a, 32)))
-    scale = -F.log(_uniform(b) * _uniform(F.shiftrightunsigned(b, 32)))
-    shift = _uniform(c)
-    step = F.floor(F.log(weight) / r + shift)
-    rank = F.log(scale) - r * (step - shift + 1)
-    rank = F.floor((F.least(F.greatest(rank, F.lit(-1000.0)), F.lit(1000.0)) + 1000) * F.lit(float(1 << 35)))
-    return F.shiftleft(rank, SAMPLE_BITS) + F.pmod(F.xxhash64(term, step), F.lit(1 << SAMPLE_BITS))
+def _rank(occurrence: Column, sample: Column) -> Column:
+    """The rank of a term's occurrence for a sample: any whole number of :data:`RANK_BITS` is as likely."""
+    return F.shiftrightunsigned(F.xxhash64(occurrence, sample), 64 - RANK_BITS)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of bins in which two fingerprints agree, of those that either fills; 1 if neither has any."""
-    both = F.size(F.array_intersect(a, b))
-    bins = [F.transform(x, lambda s: F.shiftright(s, SAMPLE_BITS)) for x in (a, b)]
-    return F.coalesce(F.try_divide(both, F.size(F.array_union(*bins))), F.lit(1.0))
+    """Share of samples in which two fingerprints agree; 1 if both are empty, 0 if one is."""
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), F.greatest(F.size(a), F.size(b))), F.lit(1.0))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """A fingerprint as a string: per sample two hexadecimal digits for its bin and four for itself."""
+    """A fingerprint as a string: per sample two hexadecimal digits for its number and four for itself."""
     return F.array_join(F.transform(fingerprint, lambda s: F.lower(F.lpad(F.hex(s), 6, "0"))), "")
 
 
@@ -104,12 +97,19 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = rows.select("block", "seq", "guest", "id", "text", edited.alias("edited"))
 
     texts = rows.select("block", "seq", F.posexplode(F.array("text", F.when(~F.col("guest"), F.col("edited")))))
+    pairs = texts.select("block", "seq", F.col("pos").alias("side"), word_pairs(F.col("col")).alias("pairs"))
+    part = F.least(F.lit(1.0), EXPECTED / F.greatest(F.size("pairs"), F.lit(1)))
+    pairs = pairs.select("block", "seq", "side", (part * F.lit(float(1 << RANK_BITS))).cast("long").alias("limit"), "pairs")
     # A text without words keeps one row with a null term, which gives no sample.
-    terms = texts.select("block", "seq", F.col("pos").alias("side"), F.explode_outer(word_pairs(F.col("col"))).alias("term"))
-    weighted = terms.groupBy("block", "seq", "side", "term").agg(F.count(F.lit(1)).alias("weight"))
-    sampled = weighted.groupBy("block", "seq", "side", F.pmod("term", F.lit(SAMPLES)).alias("bin")).agg(
-        F.min(F.when(F.col("term").isNotNull(), _ranked_sample(F.col("term"), F.col("weight")))).alias("sample"))
-    sample = (F.col("side") * F.lit(EDITED) + F.shiftleft("bin", SAMPLE_BITS)
+    terms = pairs.select("block", "seq", "side", "limit", F.explode_outer("pairs").alias("term"))
+    weighted = terms.groupBy("block", "seq", "side", "limit", "term").agg(F.count(F.lit(1)).cast("int").alias("weight"))
+    each = weighted.select("block", "seq", "side", "limit", "term", F.explode(F.sequence(F.lit(1), "weight")).alias("turn"))
+    each = each.select("block", "seq", "side", "limit", F.when(F.col("term").isNotNull(), F.xxhash64("term", "turn")).alias("occurrence"))
+    ranked = each.select("*", F.explode(F.array(*map(F.lit, range(SAMPLES)))).alias("number"))
+    ranked = ranked.withColumn("rank", _rank(F.col("occurrence"), F.col("number"))).where("rank < limit or occurrence is null")
+    sampled = ranked.groupBy("block", "seq", "side", "number").agg(
+        F.min(F.when(F.col("occurrence").isNotNull(), F.col("rank"))).alias("sample"))
+    sample = (F.col("side") * F.lit(EDITED) + F.shiftleft("number", SAMPLE_BITS)
               + F.col("sample").bitwiseAND(F.lit((1 << SAMPLE_BITS) - 1)))
     both = sampled.groupBy("block", "seq").agg(F.sort_array(F.collect_list(sample)).alias("all"))
     prints = both.select(

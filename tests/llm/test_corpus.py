@@ -110,10 +110,23 @@ def test_fingerprints(docs, rows, nothing):
         for likeness, other in ((row.near_edited, edited), (row.near_next, after)):
             a, b = (Counter(zip(w, w[1:] + [None])) for w in (text.split(), other.split()))
             truth = sum((a & b).values()) / sum((a | b).values()) if a or b else 1
-            assert abs(likeness - truth) < (0.3 if len(a) > 20 else 1.01)
+            assert abs(likeness - truth) < 0.3
     assert not fingerprint_edits(nothing).count()
 
 
+def test_fingerprints_of_uneven_weights(spark):
+    # Made-up texts: one or ten pairs many times over, and single pairs that differ.
+    def text(often, times, name, singles):
+        return " ".join([f"w{k}" for k in range(often)] * times + [f"{name}{k}" for k in range(singles)])
+
+    for often, times, singles in ((1, 2000, 100), (10, 100, 200)):
+        texts = [text(often, times, name, singles) for name in "ab"]
+        a, b = (Counter(zip(w, w[1:] + [None])) for w in map(str.split, texts))
+        truth = sum((a & b).values()) / sum((a | b).values())
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+        assert truth > 0.7 and fingerprint_edits(table).first().near_next == pytest.approx(truth, abs=0.15)
+
+
 def test_quality_of_held_out_rows(spark, nothing):
     # Made-up labels: texts of 1,000 documents in capital letters are the bad ones.
     docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, F.repeat(F.lit("LOUD WORDS "), F.lit(9)))
