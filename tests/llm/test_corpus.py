@@ -174,6 +174,20 @@ def test_surrogates(spark, nothing):
     assert not replace_entities(nothing, "key").count()
 
 
+def test_surrogates_of_names(spark):
+    # Made-up persons and numbers.
+    texts = ["Ms. Anna Miller called. Anna Miller paid. MILLER, not Millers.", "Mr Smith, Mr. Smith and Mr. John Smith",
+             "Dr. Anna Miller met Mr. O'Brien, Mr. McDonald's aunt and Prof. J. van Dyke.", "Call 555-123-4567.", "Anna Miller"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = {r.doc_id: r for r in replace_entities(table, "key").collect()}
+    assert [rows[k].n_replaced for k in range(5)] == [3, 3, 4, 1, 0] and rows[4].text == texts[4]
+    first, last = re.match(r"Ms\. (\S+) (\w+) called\. \1 \2 paid\. ", rows[0].text).groups()
+    assert rows[0].text.endswith(f" {last.upper()}, not Millers.") and "Anna" != first and "Miller" != last
+    assert re.fullmatch(r"Mr (\w+), Mr\. \1 and Mr\. \S+ \1", rows[1].text) and "Smith" not in rows[1].text
+    assert re.fullmatch(rf"Dr\. {first} {last} met Mr\. [A-Z]'[A-Z][a-z]+, Mr\. \w+'s aunt and Prof\. [A-Z]\. van [A-Z][a-z]+\.", rows[2].text)
+    assert not re.search("Brien|Donald|Dyke", rows[2].text) and "555-123-4567" not in rows[3].text
+
+
 def test_many_phone_numbers_keep_apart(spark):
     numbers = spark.range(3000).select(F.col("id").alias("doc_id"), F.format_string("+1 (%03d) 111", "id").alias("text"))
     short = numbers.withColumn("text", F.format_string("(%02d) 555 %04d", F.col("doc_id") % 100, "doc_id"))
