@@ -22,7 +22,7 @@ MEMORY_WORDS, MEMORY_CHARS = 1_500_000, 24_000_000
 SLICE_CHARS = 1_000_000
 
 #: Where white space follows white space, a cut could part characters that belong together.
-SPACE_RUN = re.compile(r"\s[ \n]")
+SPACE_RUN = re.compile(r"\s\s")
 
 STOPS = (",", ".")
 

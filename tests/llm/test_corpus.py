@@ -18,6 +18,7 @@ from tagtally.llm.packing import fullest, pack_documents, packing_plan
 from tagtally.llm.quality import score_quality
 from tagtally.llm.surrogates import replace_entities
 from tagtally.llm.token_records import frame, tokenize_to_files, unframe
+from tagtally.llm.tokens import WordEncoder
 from tagtally.llm.warc import archive_pages, url_key
 
 
@@ -82,6 +83,12 @@ def test_packed_documents(docs, rows, nothing, tokenizer, capacity):
     assert not pack_documents(nothing, path).count()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_beside_runs_of_white_space(tokenizer, name):
+    texts = ["a\n\u00a0\u00a0b", "a\n\u00a0b c", "a \u00a0b", "a\n\tb", "a\r\nb", "a\u2003\u2003b\n"]
+    assert [list(ids) for ids in WordEncoder(tokenizer(name))(texts)] == ids_of(tokenizer(name), texts)
+
+
 def test_token_files(docs, rows, nothing, tokenizer):
     path = tokenizer("word_bpe_49k.json")
     got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in tokenize_to_files(docs, path, end_id=1).collect()}
