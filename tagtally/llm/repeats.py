@@ -105,10 +105,10 @@ def _shared_units(rows: DataFrame, length: int) -> DataFrame:
                 found = Units(texts, length)
                 yield pd.DataFrame({
                     "run": found.run.view(np.int64), "doc": part["doc"].values[found.text],
-                    "unit": found.number.astype(np.int32), "content": found.content.astype(np.uint32).view(np.int32)})
+                    "unit": found.number.astype(np.int32), "content": found.content.view(np.int64)})
 
     same = Window.partitionBy("run")
-    found = rows.mapInPandas(units, "run long, doc long, unit int, content int")
+    found = rows.mapInPandas(units, "run long, doc long, unit int, content long")
     return settled(found.withColumn("low", F.min("doc").over(same)).withColumn("high", F.max("doc").over(same))
                    .where("low < high").drop("low", "high"), "shared-units")
 

@@ -94,3 +94,12 @@ def test_repeated_passages(docs, rows, nothing):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
         removed += len(gone)
     assert removed and not remove_repeats(nothing).count()
+
+
+def test_passages_with_surroundings_of_like_hashes(spark):
+    # Made-up texts around one short line, chosen so that their hashes agree in 32 bits.
+    line = "this line stands in very many texts alike"
+    texts = [f"ahamvlmqwxqh{line}ozwdztsjtmqy", f"beuwtmluqqwq{line}qmuvsglzyeqi",
+             f"jwkhrmoxbnll{line}vqiocrsxhodt", f"cnnsfgztqeho{line}awdynvhhqgjt"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeats(table).collect()] == [0] * 4
