@@ -98,17 +98,17 @@ def slices(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
 
 
 def _shared_units(rows: DataFrame, length: int) -> DataFrame:
-    """``run, content, doc, unit`` of all units whose run occurs in more than one document."""
+    """``run, content, doc, twin, unit`` of all units whose run occurs in more than one document."""
     def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, texts in slices(batch):
                 found = Units(texts, length)
                 yield pd.DataFrame({
-                    "run": found.run.view(np.int64), "doc": part["doc"].values[found.text],
+                    "run": found.run.view(np.int64), "doc": part["doc"].values[found.text], "twin": part["twin"].values[found.text],
                     "unit": found.number.astype(np.int32), "content": found.content.view(np.int64)})
 
     same = Window.partitionBy("run")
-    found = rows.mapInPandas(units, "run long, doc long, unit int, content long")
+    found = rows.mapInPandas(units, "run long, doc long, twin long, unit int, content long")
     return settled(found.withColumn("low", F.min("doc").over(same)).withColumn("high", F.max("doc").over(same))
                    .where("low < high").drop("low", "high"), "shared-units")
 
@@ -124,7 +124,7 @@ def _sorted_units(shared: DataFrame) -> DataFrame:
     contents = settled(contents.join(several, "run"), "contents")
     units = shared.join(contents, ["run", "content"]).where(F.col("several") | (F.col("doc") > F.col("first")))
     whole = F.col("doc") > F.col("first")
-    return settled(units.groupBy("doc").agg(
+    return settled(units.groupBy("doc", "twin").agg(
         F.collect_set(F.when(whole, F.col("unit"))).alias("whole"),
         F.collect_set(F.when(~whole, F.col("unit"))).alias("edge")), "sorted-units")
 
@@ -136,20 +136,21 @@ def _repeated_strings(rows: DataFrame, units: DataFrame, length: int) -> DataFra
             for part, texts in slices(batch):
                 found = Units(texts, length)
                 begin = np.searchsorted(found.text, np.arange(len(texts)))
-                out = [(doc, *found.strings(begin[k] + unit))
-                       for k, (doc, edge) in enumerate(zip(part["doc"], part["edge"])) for unit in edge]
+                out = [(doc, twin, *found.strings(begin[k] + unit))
+                       for k, (doc, twin, edge) in enumerate(zip(part["doc"], part["twin"], part["edge"])) for unit in edge]
                 if out:
+                    docs, twins, places, hashes = zip(*out)
+                    sizes = [len(p) for p in places]
                     yield pd.DataFrame({
-                        "string": np.concatenate([h for _, _, h in out]).view(np.int64),
-                        "doc": np.repeat(np.array([d for d, _, _ in out], np.int64), [len(p) for _, p, _ in out]),
-                        "place": np.concatenate([p for _, p, _ in out])})
+                        "string": np.concatenate(hashes).view(np.int64), "doc": np.repeat(np.array(docs, np.int64), sizes),
+                        "twin": np.repeat(np.array(twins, np.int64), sizes), "place": np.concatenate(places)})
 
-    edges = units.where(F.size("edge") > 0).select("doc", "edge")
-    chosen = rows.where(may_match(edges, F.col("doc"))(F.col("doc"))).join(edges, "doc")
-    found = chosen.mapInPandas(strings, "string long, doc long, place long")
+    edges = units.where(F.size("edge") > 0).select("doc", "twin", "edge")
+    chosen = rows.where(may_match(edges, F.col("doc"))(F.col("doc"))).join(edges, ["doc", "twin"])
+    found = chosen.mapInPandas(strings, "string long, doc long, twin long, place long")
     first = F.first("doc").over(Window.partitionBy("string").orderBy("doc"))
     return settled(found.withColumn("first", first).where("doc > first")
-                   .groupBy("doc").agg(F.collect_set("place").alias("places")), "repeated-strings")
+                   .groupBy("doc", "twin").agg(F.collect_set("place").alias("places")), "repeated-strings")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -159,8 +160,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     document with a smaller id, as both texts are in ``docs``. Returns ``<id_col>, n_bytes, n_removed,
     n_spans`` (removed runs), ``kept_sha256`` (of the remaining bytes) and ``kept``, the bytes.
 
-    A null text is empty. Ids must be whole numbers; a row without one counts as last, and rows that
-    repeat an id must repeat the text too and get equal results. An empty table gives an empty result.
+    A null text is empty. Ids must be whole numbers; rows without one come last, all in one place. Rows
+    that share an id, or have none, lose nothing to each other. An empty table gives an empty result.
     """
     if length < 2 * DIGIT:
         raise ValueError(f"length must be at least {2 * DIGIT}")
@@ -182,21 +183,23 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                     out.append((doc, len(gone), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept))
                 yield pd.DataFrame(out, columns=["doc", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("doc"),
-                       F.coalesce(text_col, F.lit("")).alias("text"))
+    # Where an id may repeat, a hash of the text tells its rows apart.
+    order, text = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)), F.coalesce(text_col, F.lit(""))
+    repeated = may_match(docs, order, times=2)(order)
+    rows = docs.select(order.alias("doc"), F.when(repeated, F.xxhash64(text)).otherwise(0).alias("twin"), text.alias("text"))
     units = _sorted_units(_shared_units(rows, length))
     strings = _repeated_strings(rows, units, length)
     none = F.array().cast("array<int>")
-    parts = settled(units.where(F.size("whole") > 0).select("doc", "whole").join(strings, "doc", "full").select(
-        "doc", F.coalesce("whole", none).alias("whole"),
+    parts = settled(units.where(F.size("whole") > 0).select("doc", "twin", "whole").join(strings, ["doc", "twin"], "full").select(
+        "doc", "twin", F.coalesce("whole", none).alias("whole"),
         F.coalesce("places", none.cast("array<long>")).alias("places")), "repeats")
 
     touched = may_match(parts, F.col("doc"))(F.col("doc"))
-    joined = rows.where(touched).join(parts, "doc", "left")
+    joined = rows.where(touched).join(parts, ["doc", "twin"], "left")
     changed = joined.where("whole is not null").mapInPandas(
         remove, "doc long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     zero = F.lit(0).cast("long")
-    same = rows.where(~touched).unionByName(joined.where("whole is null").select("doc", "text")).select(
+    same = rows.where(~touched).select("doc", "text").unionByName(joined.where("whole is null").select("doc", "text")).select(
         "doc", F.octet_length("text").cast("long").alias("n_bytes"), zero.alias("n_removed"), zero.alias("n_spans"),
         F.sha2("text", 256).alias("kept_sha256"), F.encode("text", "UTF-8").alias("kept"))
     return changed.union(same).withColumn("doc", F.when(F.col("doc") != LAST, F.col("doc"))).withColumnRenamed("doc", id_col)

@@ -96,6 +96,18 @@ def test_repeated_passages(docs, rows, nothing):
     assert removed and not remove_repeats(nothing).count()
 
 
+def test_passages_of_rows_without_own_ids(spark):
+    # Made-up texts: one passage, and text that occurs once.
+    passage = " ".join(f"shared{k}" for k in range(20))
+    once = [" ".join(f"{name}{k}" for k in range(60)) for name in ("own", "other", "third")]
+    rows = [(1, passage), (None, once[0]), (None, f"{once[1]} {passage}"), (5, "short"), (5, f"{passage} {once[2]}"), (None, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.n_bytes, r.n_removed) for r in remove_repeats(table).collect())
+    gone = [0, 0, len(passage) + 1, 0, len(passage) + 1, 0]
+    assert [n for n, _ in got] == sorted(len(t) for _, t in rows)
+    assert all(abs(n - m) <= 1 for (_, n), (_, m) in zip(got, sorted((len(t), n) for (_, t), n in zip(rows, gone))))
+
+
 def test_passages_with_surroundings_of_like_hashes(spark):
     # Made-up texts around one short line, chosen so that their hashes agree in 32 bits.
     line = "this line stands in very many texts alike"
