@@ -24,17 +24,8 @@ def normalized(text: str | Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the group of equal texts that each row belongs to.
-
-    Adds ``keep_id`` (the largest id of the group), ``group_size``, ``kept`` (whether this row is the
-    one that stays) and ``text_sha256`` (of the normalized text; null where the text has no twin and
-    so was never hashed). Texts are equal when :func:`normalized` makes them so.
-
-    A null text equals an empty one. A null id is smaller than any other. Rows that repeat an id and
-    a text are copies like any others and are all kept or dropped together. An empty table gives an
-    empty result. Columns of ``docs`` named like an added one are replaced.
-    """
+def _marked(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`mark_exact_copies`: those that surely have no twin, and the others."""
     docs = without(docs, ["keep_id", "group_size", "kept", "text_sha256"], (id_col, text_col))
     text = F.coalesce(F.col(text_col), F.lit(""))
     length = F.octet_length(text)
@@ -50,9 +41,30 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     grouped = with_group_facts(hashed, ["text_sha256"], id_col,
                                keep_id=F.max(id_col), group_size=F.count(F.lit(1)))
     grouped = grouped.withColumn("kept", F.col(id_col).eqNullSafe(F.col("keep_id")))
+    return alone, grouped
+
+
+def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the group of equal texts that each row belongs to.
+
+    Adds ``keep_id`` (the largest id of the group), ``group_size``, ``kept`` (whether this row is the
+    one that stays) and ``text_sha256`` (of the normalized text; null where the text has no twin and
+    so was never hashed). Texts are equal when :func:`normalized` makes them so.
+
+    A null text equals an empty one. A null id is smaller than any other. Rows that repeat an id and
+    a text are copies like any others and are all kept or dropped together. An empty table gives an
+    empty result. Columns of ``docs`` named like an added one are replaced.
+    """
+    alone, grouped = _marked(docs, id_col, text_col)
     return alone.unionByName(grouped)
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`mark_exact_copies` keeps, with the columns of ``docs``."""
-    return mark_exact_copies(docs, id_col, text_col).where("kept").select(*docs.columns)
+    """One row of each group of :func:`mark_exact_copies`, with the columns of ``docs``.
+
+    It is the one with the largest id; of rows that repeat this id, the one whose text sorts first.
+    """
+    alone, grouped = _marked(docs, id_col, text_col)
+    one = grouped.where("kept").groupBy("text_sha256").agg(
+        F.min_by(F.struct(*docs.columns), F.struct(text_col)).alias("row"))
+    return alone.select(*docs.columns).union(one.select("row.*"))

@@ -155,12 +155,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copi
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3,
-             id_col: str = "doc_id", **columns: str) -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The rows of the mix: each row of ``docs`` as often as :func:`mix_sources` takes it.
 
-    Ids must be unique and not null here, since rows find their number of copies by id.
+    Ids may be null or repeat. Id, source and size settle a row's number of copies, so rows find it by these.
     """
-    copies = mix_sources(docs, weights, most_copies, id_col, **columns).where("copies > 0").select(
-        id_col, F.sequence(F.lit(1), "copies").alias("__copies"))
-    return (without(docs, ["__copies"]).join(copies, id_col)
-            .withColumn("__copies", F.explode("__copies")).select(*docs.columns))
+    mix = mix_sources(docs, weights, most_copies, id_col, text_col, source_col).where("copies > 0")
+    copies = mix.select(F.col(id_col).alias("__id"), F.col("source").alias("__source"), F.col("size").alias("__size"),
+                        F.col("copies").alias("__copies")).distinct()
+    same = (F.col(id_col).eqNullSafe(F.col("__id")) & F.col(source_col).cast("string").eqNullSafe(F.col("__source"))
+            & (F.col("__words") == F.col("__size")))
+    return (without(docs, ["__copies"]).withColumn("__words", word_count(text_col)).join(copies, same)
+            .withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns))

@@ -38,6 +38,7 @@ def test_exact_copies_without_ids(spark):
     odd = spark.createDataFrame([(None, "x"), (None, "x"), (3, "X"), (3, "X"), (None, "y")], "doc_id int, text string")
     got = sorted((str(r.doc_id), r.text.lower(), str(r.keep_id), r.group_size, r.kept) for r in mark_exact_copies(odd).collect())
     assert got == [("3", "x", "3", 4, True)] * 2 + [("None", "x", "3", 4, False)] * 2 + [("None", "y", "None", 1, True)]
+    assert sorted((str(r.doc_id), r.text) for r in drop_exact_copies(odd).collect()) == [("3", "X"), ("None", "y")]
 
 
 def shingles(text, size):

@@ -56,6 +56,16 @@ def test_source_mix(docs, rows, nothing):
     assert not mix_sources(nothing).count()
 
 
+def test_mix_of_rows_without_own_ids(spark):
+    # Made-up rows: null ids, and rows that repeat an id with the same or another text.
+    rows = [(None, f"a b{' c' * (k % 3)}", "a") for k in range(12)] + [(7, "x y z", "b")] * 5 + [(7, "x y", "b"), (8, "x", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = Counter()
+    for r in mix_sources(table).collect():
+        expected[r.doc_id, r.size, r.source] += r.copies
+    assert Counter((r.doc_id, len(r.text.split()), r.source) for r in take_mix(table).collect()) == +expected
+
+
 def test_fullest_sequence():
     assert fullest({7: 1, 5: 2, 3: 1}, 10) == {7: 1, 3: 1}
     assert fullest({6: 1, 5: 3}, 10) == {6: 1}
