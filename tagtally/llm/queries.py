@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm import exact_dedup, fingerprints, jaccard_join, mixing, packing, quality, repeats, surrogates, token_records, warc
+from tagtally.llm import exact_dedup, fingerprints, jaccard_join, middle, mixing, packing, quality, repeats, surrogates, token_records, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,10 @@ def surrogate_texts(spark: SparkSession, folder: str, key: str = "corpus") -> Da
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is left without the 50-byte strings that earlier documents have."""
     return repeats.remove_repeats(_table(spark, folder, "documents"), length=50).drop("kept")
+
+
+def moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged to learn filling gaps from, and whether each can be restored."""
+    moved = middle.move_middles(_table(spark, folder, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                        F.sha2(middle.restored("text", "form"), 256).alias("restored_sha256"))
