@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm import exact_dedup, fingerprints, jaccard_join, middle, mixing, packing, quality, repeats, surrogates, token_records, warc
+from tagtally.llm import (
+    exact_dedup,
+    fingerprints,
+    jaccard_join,
+    middle,
+    mixing,
+    packing,
+    quality,
+    recompression,
+    repeats,
+    surrogates,
+    token_records,
+    warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +90,8 @@ def moved_middles(spark: SparkSession, folder: str) -> DataFrame:
     moved = middle.move_middles(_table(spark, folder, "documents"))
     return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
                         F.sha2(middle.restored("text", "form"), 256).alias("restored_sha256"))
+
+
+def repeated_word_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without the 50-word sequences that earlier documents have."""
+    return recompression.remove_repeated_words(_table(spark, folder, "documents"), length=50).drop("kept")
