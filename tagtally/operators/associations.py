@@ -11,6 +11,9 @@ from tagtally.functions.text import normalized_pieces
 from tagtally.operators.reports import FULL_KEY, N, count_items
 from tagtally.operators.words import TEXT_FIELDS
 
+#: Tasks that share the words next to a common neighbour.
+SPREAD = 16
+
 
 def keyword_associations(keywords: DataFrame, item_count: DataFrame) -> DataFrame:
     """How many items have each pair of keywords, and how much more often than by chance.
@@ -63,20 +66,27 @@ def synonym_candidates(items: DataFrame, word_sets: DataFrame, lexicon: DataFram
     """
     tagged = lexicon.select("rev_word").where("rev_word is not null").distinct().withColumn("tagged", F.lit(True))
     words = (count_items(word_sets, ["rev_word"], FULL_KEY, distinct_rows=True).join(maybe_broadcast(tagged), "rev_word", "left")
-             .where(F.col("tagged") | (F.col(N) >= fewest_items)).select("rev_word", F.coalesce("tagged", F.lit(False)).alias("tagged")))
-    counts = written(neighbour_counts(items, stopwords).join(words, "rev_word"), "neighbour-counts")
-    norms = written(counts.groupBy("rev_word").agg(F.sqrt(F.sum(F.col("times").cast("double") * F.col("times"))).alias("norm")), "norms")
+             .where(F.col("tagged") | (F.col(N) >= fewest_items)))
+    # Numbers stand for the words from here on, since sums by two of them are much quicker than by two texts.
+    words = written(words.select("rev_word", F.coalesce("tagged", F.lit(False)).alias("tagged"),
+                                 F.monotonically_increasing_id().alias("id")), "words")
+    counts = written(neighbour_counts(items, stopwords).join(words, "rev_word").drop("rev_word"), "neighbour-counts")
+    norms = written(counts.groupBy("id", "tagged").agg(F.sqrt(F.sum(F.col("times").cast("double") * F.col("times"))).alias("norm"))
+                    .join(words.select("id", "rev_word"), "id"), "norms")
 
-    # One row for each neighbour with all keywords beside it, never more than the lexicon has. The other side
-    # has many rows for a common neighbour, which adaptive execution splits over tasks.
+    # One row for each neighbour with all keywords beside it, never more than the lexicon has, meets the words
+    # next to it. Few bytes give many sums here, so the work is spread by count, not by size, and a common
+    # neighbour over several tasks.
+    parts = items.sparkSession.sparkContext.defaultParallelism * 4
+    ways = F.array(*[F.lit(k) for k in range(SPREAD)])
     keywords = counts.where("tagged").groupBy("neighbour").agg(
-        F.collect_list(F.struct(F.col("rev_word").alias("keyword"), F.col("times").alias("own"))).alias("keywords"))
-    shared = (counts.where("not tagged").select("neighbour", F.col("rev_word").alias("candidate"), "times")
-              .join(keywords, "neighbour").select("candidate", "times", F.inline("keywords")))
-    products = shared.groupBy("keyword", "candidate").agg(F.sum(F.col("times").cast("double") * F.col("own")).alias("product"))
-    scored = (products.join(norms.select(F.col("rev_word").alias("candidate"), "norm"), "candidate")
-              .join(maybe_broadcast(norms.select(F.col("rev_word").alias("keyword"), F.col("norm").alias("own_norm"))
-                                    .join(maybe_broadcast(tagged.select(F.col("rev_word").alias("keyword"))), "keyword", "left_semi")), "keyword")
+        F.collect_list(F.struct(F.col("id").alias("keyword_id"), F.col("times").alias("own"))).alias("keywords"))
+    keywords = keywords.withColumn("way", F.explode(ways)).repartition(parts, "neighbour", "way")
+    words = counts.where("not tagged").withColumn("way", F.pmod("id", F.lit(SPREAD)).cast("int")).repartition(parts, "neighbour", "way")
+    shared = words.join(keywords, ["neighbour", "way"]).select("id", "times", F.inline("keywords"))
+    products = shared.groupBy("keyword_id", "id").agg(F.sum(F.col("times") * F.col("own")).alias("product"))
+    own = norms.where("tagged").select(F.col("id").alias("keyword_id"), F.col("rev_word").alias("keyword"), F.col("norm").alias("own_norm"))
+    scored = (products.join(norms.select("id", F.col("rev_word").alias("candidate"), "norm"), "id").join(maybe_broadcast(own), "keyword_id")
               .withColumn("similarity", F.round(F.col("product") / (F.col("norm") * F.col("own_norm")), 6)).where("similarity > 0"))
     order = Window.partitionBy("keyword").orderBy(F.desc("similarity"), "candidate")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best).select("keyword", "rank", "candidate", "similarity")

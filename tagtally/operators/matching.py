@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.functions.joins import fits_broadcast, maybe_broadcast
-from tagtally.functions.text import match_key, normalized_pieces
-from tagtally.operators.words import TEXT_FIELDS, WORD_COLUMNS, distinct_item_words, item_word_sets
+from tagtally.functions.joins import maybe_broadcast
+from tagtally.operators.words import WORD_COLUMNS, distinct_item_words
 
 #: A lexicon keyword with any other character can never equal a match key.
 UNMATCHABLE_CHARACTER = "[^A-Z0-9]"
@@ -57,22 +56,13 @@ def keyword_pairs(word_sets: DataFrame, lexicon: DataFrame, tag_cols=("sub_tag",
         *keep, "rev_word", *tag_cols)
 
 
-def item_keywords(items: DataFrame, lexicon: DataFrame, stopwords: DataFrame, fields=TEXT_FIELDS,
-                  keep=("sheet_id", "item_id"), small: bool | None = None) -> DataFrame:
-    """The ``keep`` columns and ``keywords``, the sorted list of each item's distinct lexicon keywords.
+def item_keywords(word_sets: DataFrame, lexicon: DataFrame, small: bool | None = None) -> DataFrame:
+    """Per item with any: ``keywords``, the sorted list of its distinct lexicon keywords.
 
-    With a lexicon checked to be small, the keywords are picked inside each row, and every item has a
-    row. Otherwise words and lexicon are joined, and items without keywords have none.
+    The words are matched first, so only keywords are brought together, a few short rows for each item.
     """
-    if not (fits_broadcast(lexicon) if small is None else small):
-        pairs = keyword_pairs(item_word_sets(items, stopwords, fields, keep), lexicon, ())
-        return pairs.groupBy(*keep).agg(F.array_sort(F.collect_list("rev_word")).alias("keywords"))
-    keys = lexicon.where(~F.col("rev_word").rlike(UNMATCHABLE_CHARACTER)).select(F.lower("rev_word").alias("word"))
-    keys = keys.join(stopwords.select("word"), "word", "left_anti").select(F.collect_set("word")).scalar()
-    none = F.array().cast("array<string>")
-    words = F.concat(*[F.coalesce(normalized_pieces(f), none) for f in fields])
-    found = items.select(*keep, F.array_intersect(words, keys).alias("keywords"))
-    return found.withColumn("keywords", F.array_sort(F.transform("keywords", match_key)))
+    pairs = keyword_pairs(word_sets, lexicon, (), small=small)
+    return pairs.groupBy(*[c for c in pairs.columns if c != "rev_word"]).agg(F.array_sort(F.collect_list("rev_word")).alias("keywords"))
 
 
 def filter_matches(matches: DataFrame, main_tag: str | None = None, sub_tags=None,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtally.functions.steps import written
 from tagtally.functions.text import strict_date
 
 #: Items that agree in all of these are one product.
@@ -32,15 +33,15 @@ def price_history(items: DataFrame) -> DataFrame:
                        F.lag("price.original_price").over(by_date).alias("previous_price"))
 
 
-def exact_medians(rows: DataFrame, group: str, value: str, out: str) -> DataFrame:
-    """``group, <out>``: the median of the non-null values of each group.
+def exact_medians(rows: DataFrame, group: str, value: str, out: str, times: str | None = None) -> DataFrame:
+    """``group, <out>``: the median of the non-null values of each group, each row counted ``times``.
 
     ``group`` is one column, a struct for several keys. Equal values are counted first. Then the whole number
     next to the middle is found, and only values close to that are sorted, so no task holds a group's values.
     """
     near = F.rint("value")
-    counts = (rows.select(F.col(group).alias("group"), F.col(value).alias("value")).where("value is not null")
-              .groupBy("group", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("near", near))
+    counts = (rows.select(F.col(group).alias("group"), F.col(value).alias("value"), (F.col(times) if times else F.lit(1)).alias("n"))
+              .where("value is not null").groupBy("group", "value").agg(F.sum("n").alias("n")).withColumn("near", near))
     parts = counts.groupBy("group", "near").agg(F.sum("n").alias("size"))
     whole = Window.partitionBy("group")
     parts = parts.withColumns({"before": F.sum("size").over(whole.orderBy("near")) - F.col("size"), "total": F.sum("size").over(whole)})
@@ -60,10 +61,13 @@ def price_profile(pairs: DataFrame, items: DataFrame) -> DataFrame:
     ``pairs`` has each item, keyword and sub-tag once, with the item's ``currency, original_price`` and
     ``markdown_pct``. Items without a price are left out; a null currency or sub-tag is a group of its own.
     """
-    priced = pairs.where("original_price is not null").withColumn("group", F.struct("currency", "sub_tag", "rev_word"))
-    sizes = priced.groupBy("group").agg(F.count(F.lit(1)).alias("priced_items"))
-    prices = exact_medians(priced, "group", "original_price", "median_price")
-    markdowns = exact_medians(priced, "group", "markdown_pct", "median_markdown_pct")
+    # The texts are read once: what follows starts from the counted prices of each keyword.
+    priced = written(pairs.where("original_price is not null")
+                     .groupBy(F.struct("currency", "sub_tag", "rev_word").alias("group"), "original_price", "markdown_pct")
+                     .agg(F.count(F.lit(1)).alias("n")), "keyword-prices")
+    sizes = priced.groupBy("group").agg(F.sum("n").alias("priced_items"))
+    prices = exact_medians(priced, "group", "original_price", "median_price", "n")
+    markdowns = exact_medians(priced, "group", "markdown_pct", "median_markdown_pct", "n")
     currencies = exact_medians(items.withColumn("of", F.struct("currency")), "of", "original_price", "currency_median_price")
     return (sizes.join(prices, "group").join(markdowns, "group", "left").withColumn("of", F.struct("group.currency"))
             .join(currencies, "of").select("group.*", "priced_items", "median_price", "median_markdown_pct", "currency_median_price"))
