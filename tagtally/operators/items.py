@@ -22,6 +22,10 @@ ITEM_COLUMNS = [
 TRIMMED_CELLS = ["category", "brand", "retailer", "style_name", "color", "currency",
                  "product_description"]
 
+#: Largest estimated size, in bytes, of a workbook catalog that may be broadcast. Beyond it the listings are
+#: shuffled with their full texts, so the bound is higher than for other tables: some millions of workbooks.
+CATALOG_MAX_BYTES = 256 * 1024 * 1024
+
 _ROWS = "__rows"
 
 
@@ -68,27 +72,32 @@ def load_items(listings: DataFrame, catalog: DataFrame) -> ItemLoad:
 
     ``item_id`` is the rank of ``row_index`` within the workbook, assigned before any row is
     dropped. Rows naming no workbook of ``catalog`` are ignored; repeated copies of one position
-    are one row. Per-workbook statistics come from the two key columns alone and decide whether a
-    sheet is numbered arithmetically (positions without gaps or repeats) or by a blockwise sort.
-    The catalog side is broadcast only when its size is checked to be small. The statistics are
-    one row per workbook over two columns, so they are recomputed rather than cached: Spark would
-    hand a cached result to any later read of the same files, even after the files changed.
+    are one row. Per-workbook statistics are read from the two key columns alone, once, before the load
+    is planned. Where every workbook counts its positions from 1 without gaps or repeats, the position
+    is the id and the load needs no statistics. Otherwise a sheet is numbered arithmetically or by a
+    blockwise sort; the statistics are then computed again rather than cached, since Spark would hand
+    a cached result to any later read of the same files, even after the files changed.
     """
     keys = listings.select("sheet_name", "row_index").join(
         maybe_broadcast(catalog.select("sheet_name")), "sheet_name", "left_semi")
     stats = group_order_stats(keys, "sheet_name", "row_index")
     row_counts = keys.groupBy("sheet_name").agg(F.count(F.lit(1)).alias(_ROWS))
     enriched = catalog.join(stats, "sheet_name")
-    small = fits_broadcast(catalog)
-    any_sparse = enriched.where(~F.col(DENSE)).limit(1).count() > 0
-    rows = listings.join(maybe_broadcast(enriched, small), "sheet_name")
-    numbered = number_within_groups(rows, "sheet_id", "row_index", "item_id", any_sparse)
+    sparse, shifted = enriched.agg(F.bool_or(~F.col(DENSE)), F.bool_or(F.col(LO) != 1)).first()
+    if not (sparse or shifted):
+        numbered = attach_provenance(listings, catalog).withColumn("item_id", F.col("row_index").cast("int"))
+    else:
+        rows = attach_provenance(listings, enriched, fits_broadcast(catalog, CATALOG_MAX_BYTES))
+        numbered = number_within_groups(rows, "sheet_id", "row_index", "item_id", sparse)
     return ItemLoad(numbered, catalog, row_counts)
 
 
-def attach_provenance(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Repeat each workbook's catalog row (id, name, time) on every one of its rows."""
-    return rows.join(maybe_broadcast(catalog), "sheet_name")
+def attach_provenance(rows: DataFrame, catalog: DataFrame, small: bool | None = None) -> DataFrame:
+    """Repeat each workbook's catalog row (id, name, time) on every one of its rows.
+
+    The catalog is broadcast up to :data:`CATALOG_MAX_BYTES`, or if it is stated to be ``small``.
+    """
+    return rows.join(maybe_broadcast(catalog, small, CATALOG_MAX_BYTES), "sheet_name")
 
 
 def number_items(rows: DataFrame, group_col: str = "sheet_id",

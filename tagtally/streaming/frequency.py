@@ -15,7 +15,9 @@ from tagtally.functions.joins import maybe_broadcast
 from tagtally.operators.matching import keyword_pairs
 from tagtally.operators.reports import N
 from tagtally.operators.words import item_word_sets
-from tagtally.streaming.items import ItemStream, replace_sheets
+from tagtally.streaming.items import STORED_SCHEMA, ItemStream, replace_sheets
+
+COUNTS_SCHEMA = f"sheet_name string, sub_tag string, rev_word string, {N} long"
 
 
 class KeywordCountStream(ItemStream):
@@ -28,12 +30,12 @@ class KeywordCountStream(ItemStream):
 
     def rebuild(self, touched: DataFrame) -> None:
         super().rebuild(touched)
-        items = self.spark.read.parquet(self.stored).join(touched, "sheet_name", "left_semi")
+        items = self.spark.read.schema(STORED_SCHEMA).parquet(self.stored).join(touched, "sheet_name", "left_semi")
         pairs = keyword_pairs(item_word_sets(items, self.stopwords, keep=("sheet_name", "item_id")), self.lexicon)
         replace_sheets(pairs.groupBy("sheet_name", "sub_tag", "rev_word").agg(F.count(F.lit(1)).alias(N)), self.counts)
 
     def current(self, catalog: DataFrame) -> DataFrame:
         """``sub_tag, rev_word, number_items_containing`` over the workbooks of ``catalog``."""
-        counts = self.spark.read.parquet(self.counts)
+        counts = self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts)
         return (counts.join(maybe_broadcast(catalog.select("sheet_name")), "sheet_name", "left_semi")
                 .groupBy("sub_tag", "rev_word").agg(F.sum(N).alias(N)))

@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tagtally.functions.joins import maybe_broadcast
 from tagtally.operators.items import ITEM_COLUMNS, clean_cells, number_items
+from tagtally.plans.schemas import ITEM_SCHEMA
 from tagtally.sources.listings import LISTING_SCHEMA
 
 LISTING_COLUMNS = LISTING_SCHEMA.fieldNames()
@@ -26,6 +27,8 @@ _LANDED_SCHEMA = StructType([*[f for f in LISTING_SCHEMA.fields if f.name != "sh
                              StructField("batch_id", LongType()),
                              StructField("sheet_name", LISTING_SCHEMA["sheet_name"].dataType)])
 _STORED = [c for c in ITEM_COLUMNS if c not in ("sheet_id", "modified_date")]
+#: Declared, since a table whose workbooks have no items yet has no file to take a schema from.
+STORED_SCHEMA = StructType([f for f in ITEM_SCHEMA.fields if f.name in _STORED])
 
 
 def listing_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
@@ -79,5 +82,5 @@ class ItemStream:
 
     def current_items(self, catalog: DataFrame) -> DataFrame:
         """The item table now: stored items of catalog workbooks with their sheet ids."""
-        stored = self.spark.read.parquet(self.stored)
+        stored = self.spark.read.schema(STORED_SCHEMA).parquet(self.stored)
         return stored.join(maybe_broadcast(catalog), "sheet_name").select(*ITEM_COLUMNS)

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tagtally.operators.items import attach_provenance
 from tagtally.operators.matching import unmatchable_entries
 from tagtally.operators.reports import N, sort_by_frequency
 from tagtally.plans import jobs
@@ -20,6 +21,18 @@ def test_only_the_wanted_workbooks_are_scanned(spark, golden_dir, job):
     assert scans and all(re.search(r"PushedFilters: \[.*(In|EqualTo)\(sheet_name", line) for line in scans)
 
 
+def test_listings_are_scanned_once(spark, golden_dir):
+    plan = jobs.pattern_frequency(spark, golden_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and re.search("row_index|product_description", line)]
+    assert len(scans) == 1
+
+
+def test_provenance_is_repeated_on_every_row(golden):
+    rows = attach_provenance(golden.listings, golden.catalog, small=False)
+    assert {(r.sheet_id, r.sheet_name) for r in rows.collect()} == {(k, f"sheet{k}.xlsx") for k in range(1, 6)}
+    assert rows.count() == golden.listings.where("sheet_name != 'sheet6.xlsx'").count()
+
+
 def test_reports_return_in_order(spark, golden_dir):
     rows = jobs.sorted_keyword_report(spark, golden_dir).collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))

@@ -32,3 +32,16 @@ def test_item_stream_and_counts(spark, golden, scratch, arrivals):
     some = golden.catalog.where("sheet_id < 4")
     fewer = attribute_frequency(golden.matches.where("sheet_id < 4"), None, FULL_KEY)
     assert sorted(counts.current(some).collect()) == sorted(fewer.collect())
+
+
+def test_streams_without_results(spark, golden, scratch):
+    # Made-up arrivals: first a batch without any category, then items whose words match nothing.
+    source = f"{scratch}/source"
+    no_words = golden.lexicon.where("rev_word = 'none'")
+    counts = KeywordCountStream(spark, f"{scratch}/table", golden.stopwords, no_words)
+    blank = golden.listings.where("sheet_name = 'sheet1.xlsx'").withColumn("category", F.lit(" "))
+    for rows, expected in ((blank, 0), (golden.listings.where("sheet_name = 'sheet2.xlsx'"), 1)):
+        rows.write.mode("append").parquet(source)
+        counts.start(listing_stream(spark, source), f"{scratch}/checkpoint", available_now=True).awaitTermination()
+        assert counts.current_items(golden.catalog).count() == expected
+        assert counts.current(golden.catalog).collect() == []
