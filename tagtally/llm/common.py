@@ -26,6 +26,9 @@ SLOTS = 1 << 24
 SALTS = 512
 SALT = "__group_salt"
 
+#: Name of the column with the :func:`row_key`.
+ROW = "__row"
+
 
 def settled(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
@@ -62,6 +65,11 @@ def parts_for(df: DataFrame, part_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, parts)
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A number for each row; those that repeat both id and text have the same."""
+    return F.xxhash64(id_col, text_col)
+
+
 def salt_of(*cols: str | Column) -> Column:
     """A number below :data:`SALTS` that spreads the rows of one group evenly."""
     return F.pmod(F.xxhash64(*cols), F.lit(SALTS)).cast("int")

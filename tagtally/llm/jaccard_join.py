@@ -5,15 +5,16 @@ keys to meet under depends on their size:
 
 * Small sets list their subsets. Two sets that link share a subset of a size that follows from their
   own sizes, so enumerating the subsets of that size finds every link.
-* Large sets have too many subsets. Their shingles are dealt out by hash to more cells than linked
-  sets can differ in, so that at least one cell has the same contents in both. The inverted lists
-  are kept by contents of a cell rather than by single shingle: a passage that thousands of
-  documents quote then makes no list of thousands.
+* Large sets have too many subsets. They are met through inverted lists, which hold the sets that have a
+  shingle. A set enters the lists of its first shingles only, in the order of their hashes. It enters more
+  than one of them is sure to be shared with a linked set, and then leaves its longest lists again, those of
+  the most common shingles. A passage that thousands of documents quote thus joins none of them, unless it
+  makes up much of their texts.
 
 The size at which one way gives over to the other is where the cost for the whole corpus is smallest.
 Sets near it use both, to meet sets on the other side.
 
-A list of k sets is not expanded into all pairs. Each set is first compared with one of its list,
+A list of k sets is not expanded into all pairs. Each set is first compared with a few of its list,
 which joins groups of near copies. Only sets that share a list but no group yet are compared one by
 one; with that, no link between groups is missed. Sketches of the sets rule most of these pairs out
 where the list is joined with itself, before they become rows: each element flips one bit of a sketch,
@@ -22,7 +23,6 @@ so two sets differ in at least as many elements as their sketches do in bits.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import combinations
@@ -33,35 +33,34 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtally.llm.common import may_match, settled, with_group_facts, without
+from tagtally.llm.common import ROW, may_match, row_key, settled, with_group_facts
 from tagtally.llm.graph import components
 from tagtally.llm.shingles import Shingler, mix
 
 #: The largest set that may list its subsets.
 MOST_SMALL = 40
 
-#: What a key of a cell costs, in keys of subsets. A small set's cell holds a shingle or two, so other
-#: sets have it too and are scanned for nothing; a subset is nearly the whole set.
-CELL_COST = 4
+#: What a list costs, in keys of subsets. A small set can leave none of its lists, and other sets that have a
+#: common shingle are scanned for nothing; a subset is nearly the whole set.
+LIST_COST = 16
 
 #: The columns of a set's sketch, 64 bits each, and how many it is folded to for every list it is in.
 SKETCH, IN_LISTS = [f"bits{k}" for k in range(8)], 2
 
-SUBSET, CELL, WHOLE = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB))
+#: Sets of each list that all others are compared with first.
+LEADERS = 8
+
+SUBSET, WHOLE = (np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xE7037ED1A0B428DB))
 
 
 class Links:
     """What a threshold of ``part / whole`` means for sets of given sizes, and the keys that follow.
 
-    Sizes fall into classes, each half as large again as the one before. ``small`` is the largest
-    size that uses subsets.
+    ``small`` is the largest size that uses subsets.
     """
 
     def __init__(self, part: int, whole: int, small: int = 0):
         self.part, self.whole, self.small = part, whole, small
-        self.classes = [1]
-        while self.classes[-1] < 1 << 40:
-            self.classes.append(max(self.classes[-1] + 1, self.classes[-1] * 3 // 2))
 
     def partners(self, size: int) -> range:
         """Sizes of the sets that a set of ``size`` can link with."""
@@ -77,28 +76,28 @@ class Links:
     def subsets(self, size: int) -> int:
         return sum(comb(size, n) for n in self.left_out(size))
 
-    def cells(self, size_class: int) -> tuple[int, int]:
-        """Number of cells in a class, and how many of them may be empty without further keys.
+    def shared(self, size: int) -> int:
+        """In how many lists two linked sets meet at least, the smaller one being of ``size``."""
+        return 1 + size * (self.whole - self.part) // (2 * self.whole)
+
+    def lists(self, size: int) -> int:
+        """How many of its first shingles a set enters the lists of.
 
-        One cell more than linked sets can differ in has equal contents. As many again as may be
-        empty make sure that one of the equal cells has contents at all.
+        Linked sets have all but so many shingles in common that the first ``shared`` common ones of both
+        are always among them.
         """
-        largest = self.classes[size_class + 1] - 1
-        total = largest + largest * self.whole // self.part
-        differ = total * (self.whole - self.part) // (self.whole + self.part)
-        spare = 4 + differ // 16
-        return differ + 1 + spare, spare
+        return min(size, size - self.partners(size)[0] + self.shared(size))
 
-    def classes_of(self, size: int) -> range:
-        """The classes of the smaller sets that a set can link with, its own included."""
-        return range(bisect_right(self.classes, self.partners(size)[0]) - 1, bisect_right(self.classes, size))
+    def left(self, size: int) -> int:
+        """How many lists, the longest ones, a set may leave and still meet every linked set in another."""
+        return self.shared(self.partners(size)[0]) - 1
 
-    def uses_cells(self, size: int) -> bool:
+    def uses_lists(self, size: int) -> bool:
         return self.partners(size)[-1] > self.small
 
     def cost(self, size: int) -> int:
         few = self.subsets(size) if size <= self.small else 0
-        return few + (CELL_COST * sum(self.cells(c)[0] for c in self.classes_of(size)) if self.uses_cells(size) else 0)
+        return few + (LIST_COST * self.lists(size) if self.uses_lists(size) else 0)
 
 
 def cheapest_boundary(part: int, whole: int, sizes: dict[int, int]) -> int:
@@ -122,26 +121,6 @@ def _subset_keys(elements: np.ndarray, links: Links) -> np.ndarray:
         for n in links.left_out(len(values))])
 
 
-def _cell_keys(sets: list[np.ndarray], size_classes: list[int], links: Links) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the cells of many sets, each in the given class, and the set that each key is of."""
-    shape = np.array([links.cells(c) for c in size_classes], np.int64)
-    base = np.concatenate([[0], np.cumsum(shape[:, 0])])
-    sizes = [len(s) for s in sets]
-    x = np.concatenate(sets)
-    cell = (mix(x ^ CELL) % np.repeat(shape[:, 0], sizes).astype(np.uint64)).astype(np.int64) + np.repeat(base[:-1], sizes)
-    # Sums of 31-bit halves stay exact as floating-point numbers.
-    low = np.bincount(cell, (x & np.uint64((1 << 31) - 1)).astype(float), base[-1]).astype(np.uint64)
-    high = np.bincount(cell, (x >> np.uint64(33)).astype(float), base[-1]).astype(np.uint64)
-    filled = np.bincount(cell, minlength=base[-1]) > 0
-    owner = np.repeat(np.arange(len(sets)), shape[:, 0])
-    place = np.arange(base[-1]) - base[owner]
-    mark = mix(np.array(size_classes, np.uint64)[owner] << np.uint64(40) | place.astype(np.uint64))
-    keys = mix(low ^ mix(high ^ mark))
-    empty = shape[:, 0] - np.bincount(owner, filled, len(sets)).astype(np.int64)
-    use = filled | (empty > shape[:, 1])[owner]
-    return keys[use], owner[use]
-
-
 def set_key(elements: np.ndarray) -> int:
     """A number that stands for the whole set."""
     return int(mix(np.array([mix(elements ^ WHOLE).sum(dtype=np.uint64) + np.uint64(len(elements))])).view(np.int64)[0])
@@ -161,22 +140,22 @@ def _measure(rows: DataFrame, words: int) -> DataFrame:
 
 
 def _lists(rows: DataFrame, words: int, links: Links) -> DataFrame:
-    """``key, leader, node``: under each key the sets that have it, but for the first, its leader."""
+    """``key, node, leaders``: the sets that share a key with another one, and those to compare them with first."""
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
 
         def out(sets: list[np.ndarray]) -> pd.DataFrame:
-            nodes = np.array([set_key(s) for s in sets], np.int64)
-            found = [(_subset_keys(s, links), np.full(links.subsets(len(s)), at))
-                     for at, s in enumerate(sets) if len(s) <= links.small and links.subsets(len(s))]
-            in_cells = [(at, c) for at, s in enumerate(sets) if links.uses_cells(len(s)) for c in links.classes_of(len(s))]
-            if in_cells:
-                cells, owner = _cell_keys([sets[at] for at, _ in in_cells], [c for _, c in in_cells], links)
-                found.append((cells, np.array([at for at, _ in in_cells])[owner]))
-            if not found:
-                return pd.DataFrame({"key": nodes[:0], "node": nodes[:0]})
-            return pd.DataFrame({"key": np.concatenate([k for k, _ in found]).view(np.int64),
-                                 "node": nodes[np.concatenate([o for _, o in found])]})
+            found = []
+            for elements in sets:
+                size, node = len(elements), set_key(elements)
+                if size <= links.small and links.subsets(size):
+                    found.append((_subset_keys(elements, links), node, 0))
+                if links.uses_lists(size):
+                    found.append((elements[:links.lists(size)], node, links.left(size)))
+            sizes = [len(k) for k, *_ in found]
+            return pd.DataFrame({"key": np.concatenate([np.zeros(0, np.uint64), *(k for k, *_ in found)]).view(np.int64),
+                                 "node": np.repeat(np.array([n for _, n, _ in found], np.int64), sizes),
+                                 "left": np.repeat(np.array([n for *_, n in found], np.int32), sizes)})
 
         part, size = [], 0
         for batch in batches:
@@ -190,10 +169,18 @@ def _lists(rows: DataFrame, words: int, links: Links) -> DataFrame:
         if part:
             yield out(part)
 
-    in_list = Window.partitionBy("key").orderBy("node")
-    listed = rows.select("text").mapInPandas(keys, "key long, node long").select(
-        "key", "node", F.first("node").over(in_list).alias("leader"), F.lag("node").over(in_list).alias("last"))
-    return settled(listed.where("node != leader and node != last").select("key", "leader", "node"), "shingle-lists")
+    in_list = Window.partitionBy("key")
+    ends = {"low": F.min("node").over(in_list), "high": F.max("node").over(in_list)}
+    listed = rows.select("text").mapInPandas(keys, "key long, node long, left int").withColumns(
+        {**ends, "length": F.count(F.lit(1)).over(in_list)})
+    listed = settled(listed.where("low < high").select("key", "node", "left", "length"), "shared-lists")
+    # Both sets of a link rank the lists alike, so the shortest one that they share stays in both.
+    longest = Window.partitionBy("node", "left").orderBy(F.desc("length"), "key")
+    kept = listed.withColumn("rank", F.row_number().over(longest)).where(F.col("rank") > F.col("left"))
+    kept = kept.select("key", "node").distinct().withColumns({
+        "leaders": F.array(*[F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node")).over(in_list)["node"] for turn in range(LEADERS)]),
+        "several": F.min("node").over(in_list) < F.max("node").over(in_list)})
+    return settled(kept.where("several").drop("several"), "shingle-lists")
 
 
 def _sets(rows: DataFrame, measured: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -239,8 +226,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, links: Links) -> DataFrame:
 
 def _between_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, links: Links) -> DataFrame:
     """Pairs of sets that share a list but no group and may link by their sketches."""
-    members = lists.select("key", "node").union(lists.select("key", "leader").distinct())
-    named = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = lists.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_ = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     named = settled(named.join(open_.select("key"), "key"), "open-lists")
     one = named.select("key", F.col("node").alias("a"), "component").join(_sketches(sets, "a", IN_LISTS), "a")
@@ -249,6 +235,32 @@ def _between_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, links:
     return settled(one.join(other, (one["key"] == other["key"]) & apart).select("a", "b").distinct(), "pairs")
 
 
+def _grouped(docs: DataFrame, words: int, threshold: tuple[int, int], id_col: str, text_col: str) -> DataFrame:
+    """``id, row, n_shingles``, the ``component_id`` of :func:`near_copies` and the group's first ``keeper`` row."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), text.alias("text"))
+    measured = _measure(rows, words)
+    sizes = {r["n_shingles"]: r["count"] for r in
+             measured.where(F.col("n_shingles").between(1, 2 * MOST_SMALL)).groupBy("n_shingles").count().collect()}
+    links = Links(*threshold, cheapest_boundary(*threshold, sizes))
+
+    # Equal sets have equal keys: one text of each is enough.
+    chosen = settled(measured.where("node is not null").groupBy("node").agg(F.min("row").alias("row")), "distinct-sets")
+    lists = _lists(rows.where(may_match(chosen, F.col("row"))(F.col("row"))), words, links)
+    sets = _sets(rows, measured, lists.select("node").distinct(), words)
+    pairs = settled(lists.select("node", F.explode("leaders").alias("leader")).where("node != leader").select(
+        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(), "pairs")
+    found = _linked(pairs, sets, links)
+    rest = _linked(_between_groups(lists, components(found), sets, links), sets, links)
+    groups = components(found.union(rest))
+
+    named = measured.where("node is not null").join(groups, "node", "left").select(
+        "id", "row", "n_shingles", F.coalesce("component", "node").alias("component"))
+    named = with_group_facts(named, ["component"], "row", first=F.min(F.struct(F.col("id").isNull(), "id", "row")))
+    alone = measured.where("node is null").select("id", "row", "n_shingles", F.col("id").alias("component_id"), F.col("row").alias("keeper"))
+    return named.select("id", "row", "n_shingles", F.col("first.id").alias("component_id"), F.col("first.row").alias("keeper")).union(alone)
+
+
 def near_copies(docs: DataFrame, words: int = 5, threshold: tuple[int, int] = (80, 100),
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by the Jaccard similarity of their shingles of ``words`` words.
@@ -262,32 +274,23 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: tuple[int, int] = (8
     names a group that has an id. Rows that repeat an id are compared one by one. An empty table
     gives an empty result.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row"), text.alias("text"))
-    measured = _measure(rows, words)
-    sizes = {r["n_shingles"]: r["count"] for r in
-             measured.where(F.col("n_shingles").between(1, 2 * MOST_SMALL)).groupBy("n_shingles").count().collect()}
-    links = Links(*threshold, cheapest_boundary(*threshold, sizes))
-
-    lists = _lists(rows, words, links)
-    sets = _sets(rows, measured, lists.select("node").union(lists.select("leader")).distinct(), words)
-    pairs = settled(lists.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
-    found = _linked(pairs, sets, links)
-    rest = _linked(_between_groups(lists, components(found), sets, links), sets, links)
-    groups = components(found.union(rest))
-
-    named = measured.where("node is not null").join(groups, "node", "left").select(
-        "id", "row", "n_shingles", F.coalesce("component", "node").alias("component"))
-    named = with_group_facts(named, ["component"], "row", component_id=F.min("id"))
-    alone = measured.where("node is null").select("id", "n_shingles", F.col("id").alias("component_id"))
-    return named.select("id", "n_shingles", "component_id").union(alone).withColumnRenamed("id", id_col)
+    return _grouped(docs, words, threshold, id_col, text_col).select("id", "n_shingles", "component_id").withColumnRenamed("id", id_col)
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: tuple[int, int] = (80, 100),
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of :func:`near_copies`: the one with the smallest id.
 
-    Ids must be unique; rows without one stay.
+    Rows are dropped one by one: another text under the same id stays, and of rows that repeat both id and
+    text one does. A row without an id stays only if its group has none with an id. Texts without words all
+    stay, except for such repeats.
     """
-    copies = near_copies(docs, words, threshold, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
-    return without(docs, []).join(copies.select(id_col), id_col, "left_anti").select(*docs.columns)
+    grouped = settled(_grouped(docs, words, threshold, id_col, text_col), "near-copies")
+    row = row_key(id_col, text_col)
+    copies = grouped.where("row != keeper").select(F.col("row").alias(ROW))
+    repeats = grouped.groupBy("row").count().where("count > 1")
+    gone, repeated = may_match(copies, F.col(ROW)), may_match(repeats, F.col("row"))
+    rows = docs.withColumn(ROW, row)
+    rows = rows.where(~gone(F.col(ROW))).union(rows.where(gone(F.col(ROW))).join(copies, ROW, "left_anti").select(*rows.columns))
+    once = rows.where(repeated(F.col(ROW))).dropDuplicates([ROW])
+    return rows.where(~repeated(F.col(ROW))).union(once).select(*docs.columns)

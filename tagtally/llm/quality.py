@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.llm.common import settled, without
+from tagtally.llm.common import ROW, row_key, settled
 
 #: Most labelled rows that a model is fitted on.
 FITTED_ROWS = 20_000
@@ -125,14 +125,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, least_score: float = 0.3,
     A null or empty text is scored like any other. Rows with a null id or label are not learnt from;
     rows that repeat an id count as so many rows. Without labels every score is 0.5.
     """
+    return _scored(docs, labels, least_score, fitted_rows, id_col, text_col, label_col).drop("row")
+
+
+def _scored(docs: DataFrame, labels: DataFrame, least_score: float, fitted_rows: int, id_col: str, text_col: str,
+            label_col: str) -> DataFrame:
+    """The result of :func:`score_quality` and ``row``, a number that only rows of equal id and text share."""
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "x": [text_statistics(t) for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "row": batch["row"], "x": [text_statistics(t) for t in batch["text"]]})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     held_out = F.coalesce(F.crc32(F.col("id").cast("string")) % 5 == 0, F.lit(False))
-    measured = settled(rows.mapInPandas(measure, f"id {kind}, x array<double>")
+    measured = settled(rows.mapInPandas(measure, f"id {kind}, row long, x array<double>")
                        .withColumn("held_out", held_out), "text-statistics")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("y")).where("y is not null")
     sample = (measured.where("not held_out").join(known, "id").orderBy(F.xxhash64("id"), "id", "y")
@@ -142,14 +148,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, least_score: float = 0.3,
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = np.array(batch["x"].tolist()).reshape(len(batch), len(FEATURES))
-            yield pd.DataFrame({"id": batch["id"], "held_out": batch["held_out"], "score": model.score(x)})
+            yield pd.DataFrame({"id": batch["id"], "row": batch["row"], "held_out": batch["held_out"], "score": model.score(x)})
 
-    return (measured.mapInPandas(score, f"id {kind}, held_out boolean, score double")
-            .select(F.col("id").alias(id_col), "held_out", "score",
+    return (measured.mapInPandas(score, f"id {kind}, row long, held_out boolean, score double")
+            .select(F.col("id").alias(id_col), "row", "held_out", "score",
                     (F.col("score") >= least_score).cast("int").alias("predicted")))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` less those that :func:`score_quality` rejects; rows with null ids stay."""
-    rejected = score_quality(docs, labels, id_col=id_col, **options).where("predicted = 0").select(id_col)
-    return without(docs, []).join(rejected, id_col, "left_anti").select(*docs.columns)
+def drop_low_quality(docs: DataFrame, labels: DataFrame, least_score: float = 0.3, fitted_rows: int = FITTED_ROWS,
+                     id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> DataFrame:
+    """The rows of ``docs`` less those that :func:`score_quality` rejects.
+
+    Each row is judged by its own text, also where ids are null or repeated. Without labels all rows stay,
+    and an empty table gives an empty result.
+    """
+    scored = _scored(docs, labels, least_score, fitted_rows, id_col, text_col, label_col)
+    rejected = scored.where("predicted = 0").select(F.col("row").alias(ROW)).distinct()
+    rows = docs.withColumn(ROW, row_key(id_col, text_col))
+    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)

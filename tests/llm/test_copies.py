@@ -7,6 +7,7 @@ import re
 import string
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tagtally.llm.exact_dedup import drop_exact_copies, mark_exact_copies
@@ -70,6 +71,28 @@ def test_one_near_copy_stays(docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({name for _, name in linked_groups(rows, 5, 80, 100).values()})
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    # Made-up rows: ids that repeat with the same or another text, and rows without an id.
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(40)) for name in ("one", "two", "three", "four"))
+    rows = [(1, one), (5, one), (5, two), (None, f"{two} more"), (None, three), (None, three), (7, four), (7, four), (8, ""), (None, None)]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(kept, key=str) == sorted([(1, one), (5, two), (None, three), (7, four), (8, ""), (None, None)], key=str)
+
+
+def test_linked_sets_stay_in_a_common_list():
+    # Sets made up to link just so; the lists that they leave are the worst choice for each of them.
+    links, rng = Links(80, 100), np.random.default_rng(2)
+    for size in (1, 2, 5, 9, 10, 11, 50, 99, 400):
+        for other in (links.partners(size)[0], size):
+            common = -(-80 * (size + other) // 180)
+            if common > other:
+                continue
+            order = rng.permutation(size + other - common)
+            a, b = set(order[:size]), set(order[size - common:])
+            listed = set(sorted(a)[:links.lists(size)]) & set(sorted(b)[:links.lists(other)])
+            assert len(listed) > max(links.left(size), links.left(other))
+
+
 def test_small_sets_list_the_subsets_they_share():
     links = Links(85, 100, small=20)
     for a in range(1, 21):
