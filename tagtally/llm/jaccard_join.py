@@ -78,7 +78,7 @@ class Links:
 
     def shared(self, size: int) -> int:
         """In how many lists two linked sets meet at least, the smaller one being of ``size``."""
-        return 1 + size * (self.whole - self.part) // (2 * self.whole)
+        return 1 + size * (self.whole - self.part) // self.whole
 
     def lists(self, size: int) -> int:
         """How many of its first shingles a set enters the lists of.
@@ -227,7 +227,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, links: Links) -> DataFrame:
 def _between_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, links: Links) -> DataFrame:
     """Pairs of sets that share a list but no group and may link by their sketches."""
     named = lists.select("key", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_ = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    # A passage makes many lists of the same sets; one of them is enough.
+    open_ = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"),
+                                      F.bit_xor(F.xxhash64("node")).alias("members"))
+             .where("low < high").groupBy("members", "n").agg(F.min("key").alias("key")))
     named = settled(named.join(open_.select("key"), "key"), "open-lists")
     one = named.select("key", F.col("node").alias("a"), "component").join(_sketches(sets, "a", IN_LISTS), "a")
     other = named.select("key", F.col("node").alias("b"), F.col("component").alias("other")).join(_sketches(sets, "b", IN_LISTS), "b")
