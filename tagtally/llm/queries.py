@@ -33,7 +33,8 @@ def _tokenizer(name: str) -> str:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often a mix of all sources, weighing 5, 2 and 1 in turn, takes each document."""
-    return mixing.mix_sources(_table(spark, folder, "documents"))
+    mix = mixing.mix_sources(_table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

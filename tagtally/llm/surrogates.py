@@ -36,7 +36,8 @@ BEFORE = r"(?:(?:\p{Lu}\.|van|von|der|den|de|del|di|da|la|le|bin) )*"
 
 #: What each kind of entity looks like. Where two kinds could start at one place, the first counts.
 KINDS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    # A mailbox starts where a word does and has 64 characters at most, so long unbroken runs are passed quickly.
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "person": rf"{TITLE}{BEFORE}{NAME}(?: {BEFORE}{NAME}){{0,2}}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "secret": r"(?<![A-Za-z0-9])[0-9a-f]{32,128}(?![A-Za-z0-9])",

@@ -191,6 +191,14 @@ def test_surrogates(spark, nothing):
     assert not replace_entities(nothing, "key").count()
 
 
+def test_surrogates_beside_long_runs(spark):
+    # Made-up text with an unbroken run, as images embedded in a page have.
+    run = "Ab1" * 200_000
+    table = spark.createDataFrame([(1, f"{run} -jane.doe@example.org {run}")], "doc_id long, text string")
+    text = replace_entities(table, "key").first().text
+    assert text.startswith(f"{run} -") and text.endswith(f" {run}") and "jane.doe" not in text and text.count("@") == 1
+
+
 def test_surrogates_of_names(spark):
     # Made-up persons and numbers.
     texts = ["Ms. Anna Miller called. Anna Miller paid. MILLER, not Millers.", "Mr Smith, Mr. Smith and Mr. John Smith",
