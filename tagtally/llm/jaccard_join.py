@@ -6,10 +6,10 @@ keys to meet under depends on their size:
 * Small sets list their subsets. Two sets that link share a subset of a size that follows from their
   own sizes, so enumerating the subsets of that size finds every link.
 * Large sets have too many subsets. They are met through inverted lists, which hold the sets that have a
-  shingle. A set enters the lists of its first shingles only, in the order of their hashes. It enters more
-  than one of them is sure to be shared with a linked set, and then leaves its longest lists again, those of
-  the most common shingles. A passage that thousands of documents quote thus joins none of them, unless it
-  makes up much of their texts.
+  shingle. A set leaves its longest lists, those of the most common shingles, as far as it is sure to share
+  another one with every linked set. A passage that thousands of documents quote thus joins none of them,
+  unless it makes up much of their texts. Nor do versions of one text meet that have too many words of
+  their own to link.
 
 The size at which one way gives over to the other is where the cost for the whole corpus is smallest.
 Sets near it use both, to meet sets on the other side.
@@ -24,7 +24,7 @@ so two sets differ in at least as many elements as their sketches do in bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import combinations
 from math import comb
 
@@ -40,12 +40,12 @@ from tagtally.llm.shingles import Shingler, mix
 #: The largest set that may list its subsets.
 MOST_SMALL = 40
 
-#: What a list costs, in keys of subsets. A small set can leave none of its lists, and other sets that have a
-#: common shingle are scanned for nothing; a subset is nearly the whole set.
-LIST_COST = 16
+#: What a list costs, in keys of subsets. Other sets that have a common shingle are scanned for nothing; a subset
+#: is nearly the whole set.
+LIST_COST = 4
 
-#: The columns of a set's sketch, 64 bits each, and how many it is folded to for every list it is in.
-SKETCH, IN_LISTS = [f"bits{k}" for k in range(8)], 2
+#: The columns of a set's sketch, 64 bits each.
+SKETCH = [f"bits{k}" for k in range(16)]
 
 #: Sets of each list that all others are compared with first.
 LEADERS = 8
@@ -76,28 +76,19 @@ class Links:
     def subsets(self, size: int) -> int:
         return sum(comb(size, n) for n in self.left_out(size))
 
-    def shared(self, size: int) -> int:
-        """In how many lists two linked sets meet at least, the smaller one being of ``size``."""
-        return 1 + size * (self.whole - self.part) // self.whole
-
-    def lists(self, size: int) -> int:
-        """How many of its first shingles a set enters the lists of.
+    def left(self, size: int) -> int:
+        """How many lists, the longest ones, a set may leave and still meet every linked set in another.
 
-        Linked sets have all but so many shingles in common that the first ``shared`` common ones of both
-        are always among them.
+        Its smallest partner shares all of its own shingles with it; larger ones share more.
         """
-        return min(size, size - self.partners(size)[0] + self.shared(size))
-
-    def left(self, size: int) -> int:
-        """How many lists, the longest ones, a set may leave and still meet every linked set in another."""
-        return self.shared(self.partners(size)[0]) - 1
+        return self.partners(size)[0] - 1
 
     def uses_lists(self, size: int) -> bool:
         return self.partners(size)[-1] > self.small
 
     def cost(self, size: int) -> int:
         few = self.subsets(size) if size <= self.small else 0
-        return few + (LIST_COST * self.lists(size) if self.uses_lists(size) else 0)
+        return few + (LIST_COST * size if self.uses_lists(size) else 0)
 
 
 def cheapest_boundary(part: int, whole: int, sizes: dict[int, int]) -> int:
@@ -151,7 +142,7 @@ def _lists(rows: DataFrame, words: int, links: Links) -> DataFrame:
                 if size <= links.small and links.subsets(size):
                     found.append((_subset_keys(elements, links), node, 0))
                 if links.uses_lists(size):
-                    found.append((elements[:links.lists(size)], node, links.left(size)))
+                    found.append((elements, node, links.left(size)))
             sizes = [len(k) for k, *_ in found]
             return pd.DataFrame({"key": np.concatenate([np.zeros(0, np.uint64), *(k for k, *_ in found)]).view(np.int64),
                                  "node": np.repeat(np.array([n for _, n, _ in found], np.int64), sizes),
@@ -176,11 +167,14 @@ def _lists(rows: DataFrame, words: int, links: Links) -> DataFrame:
     listed = settled(listed.where("low < high").select("key", "node", "left", "length"), "shared-lists")
     # Both sets of a link rank the lists alike, so the shortest one that they share stays in both.
     longest = Window.partitionBy("node", "left").orderBy(F.desc("length"), "key")
-    kept = listed.withColumn("rank", F.row_number().over(longest)).where(F.col("rank") > F.col("left"))
-    kept = kept.select("key", "node").distinct().withColumns({
-        "leaders": F.array(*[F.min(F.struct(F.xxhash64(F.lit(turn), "node"), "node")).over(in_list)["node"] for turn in range(LEADERS)]),
+    share = F.count(F.lit(1)).over(Window.partitionBy("node", "left")) / F.greatest("left", F.lit(1))
+    kept = listed.withColumns({"rank": F.row_number().over(longest), "share": share}).where(F.col("rank") > F.col("left"))
+    # Where a text has many versions, those with few words of their own link with most others, so they lead more often.
+    turns = [F.shiftrightunsigned(F.xxhash64(F.lit(turn), "node"), 1) / F.pow("share", F.lit(16)) for turn in range(LEADERS)]
+    kept = kept.select("key", "node", "share").distinct().withColumns({
+        "leaders": F.array(*[F.min(F.struct(turn, "node")).over(in_list)["node"] for turn in turns]),
         "several": F.min("node").over(in_list) < F.max("node").over(in_list)})
-    return settled(kept.where("several").drop("several"), "shingle-lists")
+    return settled(kept.where("several").drop("several", "share"), "shingle-lists")
 
 
 def _sets(rows: DataFrame, measured: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -200,15 +194,14 @@ def _sets(rows: DataFrame, measured: DataFrame, nodes: DataFrame, words: int) ->
         elements, f"node long, elements array<long>, n long, {' long, '.join(SKETCH)} long"), "sets")
 
 
-def _sketches(sets: DataFrame, name: str, width: int) -> DataFrame:
-    """The sketches of ``sets`` folded to ``width`` columns, all named after ``name``."""
-    folded = [reduce(Column.bitwiseXOR, map(F.col, SKETCH[k::width])).alias(f"{name}_bits{k}") for k in range(width)]
-    return sets.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), *folded)
+def _sketches(sets: DataFrame, name: str) -> DataFrame:
+    """The sketches and sizes of ``sets``, with all columns named after ``name``."""
+    return sets.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), *(F.col(b).alias(f"{name}_{b}") for b in SKETCH))
 
 
-def _may_link(links: Links, width: int) -> Column:
+def _may_link(links: Links) -> Column:
     """Whether the sketches of ``a`` and ``b`` leave it open that the sets reach the threshold."""
-    differ = sum((F.bit_count(F.col(f"a_bits{k}").bitwiseXOR(F.col(f"b_bits{k}"))) for k in range(width)), F.lit(0))
+    differ = sum((F.bit_count(F.col(f"a_{b}").bitwiseXOR(F.col(f"b_{b}"))) for b in SKETCH), F.lit(0))
     return differ * (links.part + links.whole) <= (F.col("a_n") + F.col("b_n")) * (links.whole - links.part)
 
 
@@ -216,8 +209,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, links: Links) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose sets reach the threshold."""
     first = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))
-    pairs = (pairs.join(_sketches(sets, "a", len(SKETCH)), "a").join(_sketches(sets, "b", len(SKETCH)), "b")
-             .where(_may_link(links, len(SKETCH))).select("a", "b"))
+    pairs = (pairs.join(_sketches(sets, "a"), "a").join(_sketches(sets, "b"), "b")
+             .where(_may_link(links)).select("a", "b"))
     common = F.size(F.array_intersect("x", "y"))
     total = F.size("x") + F.size("y")
     return settled(pairs.join(first, "a").join(second, "b").where(
@@ -232,9 +225,9 @@ def _between_groups(lists: DataFrame, groups: DataFrame, sets: DataFrame, links:
                                       F.bit_xor(F.xxhash64("node")).alias("members"))
              .where("low < high").groupBy("members", "n").agg(F.min("key").alias("key")))
     named = settled(named.join(open_.select("key"), "key"), "open-lists")
-    one = named.select("key", F.col("node").alias("a"), "component").join(_sketches(sets, "a", IN_LISTS), "a")
-    other = named.select("key", F.col("node").alias("b"), F.col("component").alias("other")).join(_sketches(sets, "b", IN_LISTS), "b")
-    apart = (F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & _may_link(links, IN_LISTS)
+    one = named.select("key", F.col("node").alias("a"), "component").join(_sketches(sets, "a"), "a")
+    other = named.select("key", F.col("node").alias("b"), F.col("component").alias("other")).join(_sketches(sets, "b"), "b")
+    apart = (F.col("a") < F.col("b")) & (F.col("component") != F.col("other")) & _may_link(links)
     return settled(one.join(other, (one["key"] == other["key"]) & apart).select("a", "b").distinct(), "pairs")
 
 

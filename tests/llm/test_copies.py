@@ -80,17 +80,17 @@ def test_near_copies_are_dropped_by_row(spark):
 
 
 def test_linked_sets_stay_in_a_common_list():
-    # Sets made up to link just so; the lists that they leave are the worst choice for each of them.
+    # Sets made up to link just so.
     links, rng = Links(80, 100), np.random.default_rng(2)
     for size in (1, 2, 5, 9, 10, 11, 50, 99, 400):
         for other in (links.partners(size)[0], size):
             common = -(-80 * (size + other) // 180)
             if common > other:
                 continue
-            order = rng.permutation(size + other - common)
-            a, b = set(order[:size]), set(order[size - common:])
-            listed = set(sorted(a)[:links.lists(size)]) & set(sorted(b)[:links.lists(other)])
-            assert len(listed) > max(links.left(size), links.left(other))
+            # Shingles are named after the rank of their lists: the longest come first.
+            for order in (np.arange(size + other - common), rng.permutation(size + other - common)):
+                a, b = sorted(order[:size]), sorted(order[size - common:])
+                assert set(a[links.left(size):]) & set(b[links.left(other):])
 
 
 def test_small_sets_list_the_subsets_they_share():
