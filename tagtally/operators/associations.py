@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.functions.joins import maybe_broadcast
+from tagtally.functions.numbering import global_row_number
 from tagtally.functions.steps import written
 from tagtally.functions.text import normalized_pieces
 from tagtally.operators.reports import FULL_KEY, N, count_items
 from tagtally.operators.words import TEXT_FIELDS
 
-#: Tasks that share the words next to a common neighbour.
-SPREAD = 16
+#: Sums that a task keeps in memory, one for each of its words and keywords, and products that it makes at a time.
+SUMS, PRODUCTS = 8_000_000, 500_000
 
 
 def keyword_associations(keywords: DataFrame, item_count: DataFrame) -> DataFrame:
@@ -57,6 +62,35 @@ def neighbour_counts(items: DataFrame, stopwords: DataFrame, fields=TEXT_FIELDS)
         F.sum("times").alias("times"))
 
 
+def neighbour_products(batches: Iterator[pa.RecordBatch], words: int, keywords: int) -> Iterator[pa.RecordBatch]:
+    """For each of a block's ``words``, the sum over all neighbours of its count times each keyword's count.
+
+    A row has a neighbour's words (``slots`` with ``times``) and keywords (``keyword_ids`` with ``own``), numbered
+    from 0. Returns ``block, slot, products``, with one product for each keyword.
+    """
+    sums, block = None, None
+    for batch in batches:
+        for start in range(0, batch.num_rows, max(1, SUMS // 2 // keywords)):
+            part = batch.slice(start, max(1, SUMS // 2 // keywords))
+            rows = np.arange(part.num_rows)
+            own = np.zeros((part.num_rows, keywords))
+            own[np.repeat(rows, part["keyword_ids"].value_lengths()), part["keyword_ids"].flatten()] = part["own"].flatten()
+            slots, times = part["slots"].flatten().to_numpy(), part["times"].flatten().to_numpy()
+            row = np.repeat(rows, part["slots"].value_lengths())
+            if sums is None:
+                sums, block = np.zeros((words, keywords)), part["block"][0].as_py()
+            order = np.argsort(slots, kind="stable")
+            for some in np.split(order, range(step := max(1, PRODUCTS // keywords), len(order), step)):
+                found, first = np.unique(slots[some], return_index=True)
+                sums[found] += np.add.reduceat(own[row[some]] * times[some, None], first, axis=0)
+    if sums is not None:
+        used = np.flatnonzero(sums.any(axis=1))
+        for some in np.split(used, range(step := max(1, PRODUCTS // keywords), len(used), step)):
+            products = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * keywords, pa.int32()), pa.array(sums[some].ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), block), pa.int32()), pa.array(some, pa.int32()), products],
+                                             ["block", "slot", "products"])
+
+
 def synonym_candidates(items: DataFrame, word_sets: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
                        best: int = 5, fewest_items: int = 10) -> DataFrame:
     """For each lexicon keyword in the texts, the ``best`` untagged words with the most similar neighbours.
@@ -67,26 +101,33 @@ def synonym_candidates(items: DataFrame, word_sets: DataFrame, lexicon: DataFram
     tagged = lexicon.select("rev_word").where("rev_word is not null").distinct().withColumn("tagged", F.lit(True))
     words = (count_items(word_sets, ["rev_word"], FULL_KEY, distinct_rows=True).join(maybe_broadcast(tagged), "rev_word", "left")
              .where(F.col("tagged") | (F.col(N) >= fewest_items)))
-    # Numbers stand for the words from here on, since sums by two of them are much quicker than by two texts.
-    words = written(words.select("rev_word", F.coalesce("tagged", F.lit(False)).alias("tagged"),
-                                 F.monotonically_increasing_id().alias("id")), "words")
+    # Numbers stand for the words from here on: keywords and other words are each counted from 0.
+    words = written(words.select("rev_word", F.coalesce("tagged", F.lit(False)).alias("tagged")), "words")
+    sizes = {r.tagged: r["count"] for r in words.groupBy("tagged").count().collect()}
+    known, others = sizes.get(True, 0), sizes.get(False, 0)
+    # A task has one block of the words and sums up their products with all keywords in memory.
+    blocks = max(items.sparkSession.sparkContext.defaultParallelism, -(-others * known // SUMS))
+    numbered = [global_row_number(words.where(F.col("tagged") == F.lit(tagged)), "rev_word", "id").withColumn("id", F.col("id") - 1)
+                for tagged in (True, False)]
+    words = written(numbered[0].unionByName(numbered[1]), "numbered-words")
     counts = written(neighbour_counts(items, stopwords).join(words, "rev_word").drop("rev_word"), "neighbour-counts")
     norms = written(counts.groupBy("id", "tagged").agg(F.sqrt(F.sum(F.col("times").cast("double") * F.col("times"))).alias("norm"))
-                    .join(words.select("id", "rev_word"), "id"), "norms")
-
-    # One row for each neighbour with all keywords beside it, never more than the lexicon has, meets the words
-    # next to it. Few bytes give many sums here, so the work is spread by count, not by size, and a common
-    # neighbour over several tasks.
-    parts = items.sparkSession.sparkContext.defaultParallelism * 4
-    ways = F.array(*[F.lit(k) for k in range(SPREAD)])
-    keywords = counts.where("tagged").groupBy("neighbour").agg(
-        F.collect_list(F.struct(F.col("id").alias("keyword_id"), F.col("times").alias("own"))).alias("keywords"))
-    keywords = keywords.withColumn("way", F.explode(ways)).repartition(parts, "neighbour", "way")
-    words = counts.where("not tagged").withColumn("way", F.pmod("id", F.lit(SPREAD)).cast("int")).repartition(parts, "neighbour", "way")
-    shared = words.join(keywords, ["neighbour", "way"]).select("id", "times", F.inline("keywords"))
-    products = shared.groupBy("keyword_id", "id").agg(F.sum(F.col("times") * F.col("own")).alias("product"))
+                    .join(words, ["id", "tagged"]), "norms")
+
+    # A neighbour's keywords, never more than the lexicon has, go once to each block that has words next to it.
+    keywords = counts.where("tagged").groupBy("neighbour").agg(F.collect_list(F.struct("id", "times")).alias("keywords"))
+    near = (counts.where("not tagged").withColumn("block", F.pmod("id", F.lit(blocks)).cast("int"))
+            .groupBy("neighbour", "block").agg(F.collect_list(F.struct(F.floor(F.col("id") / blocks).cast("int").alias("slot"), "times")).alias("words")))
+    shared = near.join(keywords, "neighbour").select(
+        "block", F.col("words.slot").alias("slots"), F.col("words.times").alias("times"),
+        F.col("keywords.id").alias("keyword_ids"), F.col("keywords.times").alias("own"))
+    products = shared.repartitionById(blocks, "block").mapInArrow(
+        lambda batches: neighbour_products(batches, -(-others // blocks), known), "block int, slot int, products array<double>")
+    products = products.select((F.col("slot") * blocks + F.col("block")).alias("id"), "products").join(
+        norms.where("not tagged").select("id", F.col("rev_word").alias("candidate"), "norm"), "id")
+    products = products.select("candidate", "norm", F.posexplode("products").alias("keyword_id", "product")).where("product > 0")
     own = norms.where("tagged").select(F.col("id").alias("keyword_id"), F.col("rev_word").alias("keyword"), F.col("norm").alias("own_norm"))
-    scored = (products.join(norms.select("id", F.col("rev_word").alias("candidate"), "norm"), "id").join(maybe_broadcast(own), "keyword_id")
+    scored = (products.join(maybe_broadcast(own), "keyword_id")
               .withColumn("similarity", F.round(F.col("product") / (F.col("norm") * F.col("own_norm")), 6)).where("similarity > 0"))
     order = Window.partitionBy("keyword").orderBy(F.desc("similarity"), "candidate")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best).select("keyword", "rank", "candidate", "similarity")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tagtally.operators import associations
 from tagtally.plans import studies
 from tagtally.plans import study_sql as sql
 from tests.oracle import assert_same_rows, duck
@@ -25,3 +26,12 @@ CASES = {
 def test_matches_reference_sql(spark, data_root, study, tables):
     folder = f"{data_root.rstrip('/')}/{tables}"
     assert_same_rows(study(spark, folder), duck(folder), CASES[study])
+
+
+def test_synonyms_do_not_depend_on_the_blocks(golden, monkeypatch):
+    def found():
+        return sorted(associations.synonym_candidates(golden.items, golden.word_sets(), golden.lexicon, golden.stopwords, fewest_items=1).collect())
+    whole = found()
+    monkeypatch.setattr(associations, "SUMS", 16)
+    monkeypatch.setattr(associations, "PRODUCTS", 16)
+    assert whole and found() == whole
