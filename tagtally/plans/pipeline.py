@@ -5,6 +5,9 @@ snapshot, match snapshot with its CSV export, and the attribute report export (h
 Each step reads the previous step's written snapshot, which cuts the lineage and lets a restart pick
 up where a stopped run ended.
 
+Each snapshot is one folder of files in the order of the listings, not a folder per workbook: every step reads
+whole snapshots, and listing and committing thousands of small folders would take longer than the steps.
+
 Every output is written to a folder of its own under ``versions/``. A small file under ``current/``
 names the version that counts and is replaced in one move, so a reader sees the previous output or the
 new one, and a stop at any moment leaves one of them. A version's name carries a fingerprint of its
@@ -195,19 +198,19 @@ class KeywordRun:
             if step == "items":
                 written = self._step(step, {
                     "items": self._write_items,
-                    "quarantine": lambda p: save_snapshot(j.load.quarantine, p)})
+                    "quarantine": lambda p: save_snapshot(j.load.quarantine, p, None)})
             elif step in ("style_words", "description_words"):
                 text = "style_name" if step == "style_words" else "product_description"
                 written = self._step(step, {step: lambda p, t=text: save_snapshot(
                     extract_words(self.items(), t, j.stopwords, j.stopwords_small)
-                    .select(*WORD_COLUMNS), p)})
+                    .select(*WORD_COLUMNS), p, None)})
             elif step == "matches":
                 def matches() -> DataFrame:
                     all_words = union_fields(self.words("style_words"),
                                              self.words("description_words"))
                     return match_lexicon(all_words, j.lexicon, j.lexicon_small)
                 written = self._step(step, {
-                    "matches": lambda p: save_snapshot(matches(), p),
+                    "matches": lambda p: save_snapshot(matches(), p, None),
                     "matches_csv": lambda p: export_matches_csv(self.matches(), p)})
             elif step == "reports":
                 written = self._step(step, {"reports": lambda p: export_reports(self.export_table(), p)})
@@ -226,7 +229,7 @@ class KeywordRun:
         if self.job.listing_files:
             require_columns_in_every_file(self.spark, self.job.listing_files,
                                           LISTING_SCHEMA.fieldNames())
-        save_snapshot(self.job.load.items.select(*ITEM_COLUMNS), path)
+        save_snapshot(self.job.load.items.select(*ITEM_COLUMNS), path, None)
 
     def export_table(self) -> DataFrame:
         """The exported reports: five sub-tags counted by item id, Part by true items."""

@@ -72,6 +72,13 @@ def test_refresh_after_new_workbook_rebuilds(spark, golden_dir, scratch):
     assert len(versions) == 2 and os.path.basename(run.path("items")) in versions
 
 
+def test_snapshots_have_no_folder_for_each_workbook(golden, scratch):
+    run = KeywordRun(golden, f"{scratch}/out")
+    run.run()
+    for name in ("items", "quarantine", "style_words", "description_words", "matches"):
+        assert not [entry for entry in os.scandir(run.path(name)) if entry.is_dir()]
+
+
 RUN_IN_A_PROCESS = """
 import sys
 from tagtally.plans.inputs import KeywordJob
