@@ -1,11 +1,10 @@
 """Keep the item table current while listing rows arrive as a stream.
 
-Each micro-batch is first landed under its batch id, one folder per workbook inside
-(``batch_id=.../sheet_name=...``; a replayed batch overwrites its own folder, so a restart neither
-loses nor repeats rows);
-then the items of the workbooks it touched are renumbered from all their landed rows and replaced,
-one ``sheet_name`` partition each. Reading back only the touched workbooks' folders keeps the
-work of a batch proportional to those workbooks, not to everything landed so far. Ids depend
+Workbooks are dealt over a fixed number of folders by a hash of their names, so the number of files does not
+grow with the number of workbooks. Each micro-batch is first landed under its batch id
+(``batch_id=.../folder=...``; a replayed batch overwrites its own rows, so a restart neither loses nor repeats
+any); then the items of the folders it touched are renumbered from all their landed rows and replaced. Reading
+back only those folders keeps the work of a small batch well below everything landed so far. Ids depend
 only on a workbook's own rows, so rows of one workbook may arrive in any number of batches and in
 any order. Sheet ids depend on the whole catalog and are attached when the table is read.
 """
@@ -15,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tagtally.functions.joins import maybe_broadcast
 from tagtally.operators.items import ITEM_COLUMNS, clean_cells, number_items
@@ -23,12 +22,14 @@ from tagtally.plans.schemas import ITEM_SCHEMA
 from tagtally.sources.listings import LISTING_SCHEMA
 
 LISTING_COLUMNS = LISTING_SCHEMA.fieldNames()
-_LANDED_SCHEMA = StructType([*[f for f in LISTING_SCHEMA.fields if f.name != "sheet_name"],
-                             StructField("batch_id", LongType()),
-                             StructField("sheet_name", LISTING_SCHEMA["sheet_name"].dataType)])
+FOLDER = "folder"
+_LANDED_SCHEMA = StructType([*LISTING_SCHEMA.fields, StructField("batch_id", LongType()), StructField(FOLDER, IntegerType())])
 _STORED = [c for c in ITEM_COLUMNS if c not in ("sheet_id", "modified_date")]
 #: Declared, since a table whose workbooks have no items yet has no file to take a schema from.
-STORED_SCHEMA = StructType([f for f in ITEM_SCHEMA.fields if f.name in _STORED])
+STORED_SCHEMA = StructType([*[f for f in ITEM_SCHEMA.fields if f.name in _STORED], StructField(FOLDER, IntegerType())])
+
+#: Folders that the workbooks of a table are dealt over.
+FOLDERS = 128
 
 
 def listing_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1000) -> DataFrame:
@@ -40,34 +41,43 @@ def listing_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
             .parquet(source_dir))
 
 
-def replace_sheets(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as one partition per workbook; those of other workbooks stay as they are."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sheet_name").parquet(path))
+def replace_folders(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` in place of those in the same folders under ``path``; other folders stay as they are.
+
+    A folder's rows are brought together first, so it gets few files, however many tasks had some.
+    """
+    (rows.hint("rebalance", FOLDER).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(FOLDER).parquet(path))
 
 
 class ItemStream:
-    """The item table under ``out_dir``, maintained from a stream of listing rows."""
+    """The item table under ``out_dir``, maintained from a stream of listing rows.
+
+    ``folders`` must stay the same for the life of the table.
+    """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, folders: int = FOLDERS):
         self.spark = spark
+        self.folders = folders
         self.root = out_dir.rstrip("/")
         self.landing = f"{self.root}/landing"
         self.stored = f"{self.root}/items"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Land one micro-batch, then rebuild the items of the workbooks it touched."""
+        """Land one micro-batch, then rebuild the items of the folders it touched."""
         landed = f"{self.landing}/batch_id={batch_id}"
-        batch.select(*LISTING_COLUMNS).write.mode("overwrite").partitionBy("sheet_name").parquet(landed)
-        self.rebuild(self.spark.read.schema(_LANDED_SCHEMA).parquet(landed).select("sheet_name").distinct())
+        rows = batch.select(*LISTING_COLUMNS, F.pmod(F.xxhash64("sheet_name"), F.lit(self.folders)).cast("int").alias(FOLDER))
+        rows.hint("rebalance", FOLDER).write.mode("overwrite").partitionBy(FOLDER).parquet(landed)
+        touched = self.spark.read.schema(_LANDED_SCHEMA).parquet(landed).select(FOLDER).distinct()
+        self.rebuild([r[FOLDER] for r in touched.collect()])
 
-    def rebuild(self, touched: DataFrame) -> None:
-        """Replace the items of the workbooks in ``touched`` (``sheet_name``) by those of all landed rows."""
+    def rebuild(self, touched: list[int]) -> None:
+        """Replace the items in the ``touched`` folders by those of all rows landed there."""
         rows = (self.spark.read.schema(_LANDED_SCHEMA).parquet(self.landing)
-                .join(touched, "sheet_name", "left_semi").select(*LISTING_COLUMNS))
+                .where(F.col(FOLDER).isin(touched)).select(*LISTING_COLUMNS, FOLDER))
         items = (clean_cells(number_items(rows, "sheet_name", "row_index"))
-                 .where(F.col("category").isNotNull()).select(*_STORED))
-        replace_sheets(items, self.stored)
+                 .where(F.col("category").isNotNull()).select(*_STORED, FOLDER))
+        replace_folders(items, self.stored)
 
     def start(self, stream: DataFrame, checkpoint_dir: str, available_now: bool = False,
               processing_time: str | None = None) -> StreamingQuery:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +47,14 @@ def test_streams_without_results(spark, golden, scratch):
         counts.start(listing_stream(spark, source), f"{scratch}/checkpoint", available_now=True).awaitTermination()
         assert counts.current_items(golden.catalog).count() == expected
         assert counts.current(golden.catalog).collect() == []
+
+
+def test_files_do_not_grow_with_workbooks(spark, golden, scratch):
+    source, folders = f"{scratch}/source", 2
+    counts = KeywordCountStream(spark, f"{scratch}/table", golden.stopwords, golden.lexicon, folders)
+    golden.listings.repartition(4).write.parquet(source)
+    counts.start(listing_stream(spark, source), f"{scratch}/checkpoint", available_now=True).awaitTermination()
+    for path in (f"{counts.landing}/batch_id=0", counts.stored, counts.counts):
+        files = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+        assert 0 < len(files) <= folders
+    assert sorted(counts.current_items(golden.catalog).collect()) == sorted(golden.items.collect())
