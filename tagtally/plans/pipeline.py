@@ -216,7 +216,9 @@ class KeywordRun:
                 written = self._step(step, {"reports": lambda p: export_reports(self.export_table(), p)})
             if step == "description_words" and written:
                 self.result.token_counts = [tuple(r) for r in token_counts(
-                    self.items(), j.stopwords, small=j.stopwords_small).collect()]
+                    self.items(), j.stopwords, small=j.stopwords_small, extracted={
+                        "style_name": self.words("style_words"),
+                        "product_description": self.words("description_words")}).collect()]
                 for field_name, before, after in self.result.token_counts:
                     log.info("tokens in %s: %d before, %d after stopword removal", field_name,
                              before, after)

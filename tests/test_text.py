@@ -8,6 +8,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tagtally.operators.words import token_counts
 from tagtally.functions.text import clean_cell, normalized_pieces, space_count, strict_date
 
 ALPHABET = st.sampled_from(list("aZ9  -\t\n,.'éİß😀&/"))
@@ -65,3 +66,13 @@ def test_union_sheets_keeps_duplicates(spark):
                               "sheet_name string, row_index int, c string")
     assert sorted(tuple(r) for r in union_sheets(a, b).collect()) == [
         ("a.xlsx", 1, "x"), ("a.xlsx", 1, "x"), ("b.xlsx", 1, None)]
+
+
+def test_token_counts_from_extracted_words(golden):
+    extracted = {"style_name": golden.style_words, "product_description": golden.description_words}
+    counted = token_counts(golden.items, golden.stopwords, extracted=extracted)
+    assert sorted(counted.collect()) == sorted(token_counts(golden.items, golden.stopwords).collect())
+    none = golden.items.where("false")
+    nothing = {field: words.where("false") for field, words in extracted.items()}
+    assert sorted(map(tuple, token_counts(none, golden.stopwords, extracted=nothing).collect())) == [
+        ("product_description", 0, 0), ("style_name", 0, 0)]
