@@ -15,7 +15,7 @@ from tagtally.functions.joins import maybe_broadcast
 from tagtally.operators.matching import keyword_pairs
 from tagtally.operators.reports import N
 from tagtally.operators.words import item_word_sets
-from tagtally.streaming.items import FOLDER, FOLDERS, STORED_SCHEMA, ItemStream, replace_folders
+from tagtally.streaming.items import FOLDER, FOLDERS, ItemStream, replace_folders
 
 COUNTS_SCHEMA = f"sheet_name string, sub_tag string, rev_word string, {N} long, {FOLDER} int"
 
@@ -31,8 +31,8 @@ class KeywordCountStream(ItemStream):
 
     def rebuild(self, touched: list[int]) -> None:
         super().rebuild(touched)
-        items = self.spark.read.schema(STORED_SCHEMA).parquet(self.stored).where(F.col(FOLDER).isin(touched))
-        pairs = keyword_pairs(item_word_sets(items, self.stopwords, keep=(FOLDER, "sheet_name", "item_id")), self.lexicon)
+        words = item_word_sets(self.items(touched), self.stopwords, keep=(FOLDER, "sheet_name", "item_id"))
+        pairs = keyword_pairs(words, self.lexicon)
         replace_folders(pairs.groupBy(FOLDER, "sheet_name", "sub_tag", "rev_word").agg(F.count(F.lit(1)).alias(N)), self.counts)
 
     def current(self, catalog: DataFrame) -> DataFrame:

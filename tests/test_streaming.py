@@ -7,9 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tagtally.operators.items import load_items
 from tagtally.operators.reports import FULL_KEY, attribute_frequency
 from tagtally.streaming.frequency import KeywordCountStream
-from tagtally.streaming.items import listing_stream
+from tagtally.streaming.items import ItemStream, listing_stream
 
 
 def arrive(listings, source, part):
@@ -36,6 +37,17 @@ def test_item_stream_and_counts(spark, golden, scratch, arrivals):
     assert sorted(counts.current(some).collect()) == sorted(fewer.collect())
 
 
+def test_late_rows_renew_ids_but_copy_no_texts(spark, golden, scratch):
+    items = ItemStream(spark, f"{scratch}/table")
+    late = F.col("row_index") == 2
+    first = golden.listings.where(~late)
+    for batch_id, (batch, arrived) in enumerate([(first.unionByName(first), first), (golden.listings.where(late), golden.listings)]):
+        items.process_batch(batch, batch_id)
+        expected = load_items(arrived, golden.catalog).items
+        assert sorted(items.current_items(golden.catalog).collect()) == sorted(expected.collect())
+        assert "product_description" not in spark.read.parquet(items.stored).columns
+
+
 def test_streams_without_results(spark, golden, scratch):
     # Made-up arrivals: first a batch without any category, then items whose words match nothing.
     source = f"{scratch}/source"
