@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tagtally.llm import tokens
 from tagtally.llm.fingerprints import fingerprint_edits
 from tagtally.llm.mixing import mix_sources, take_mix
 from tagtally.llm.packing import fullest, pack_documents, packing_plan
@@ -99,6 +100,21 @@ def test_words_beside_runs_of_white_space(tokenizer, name):
     assert [list(ids) for ids in WordEncoder(tokenizer(name))(texts)] == ids_of(tokenizer(name), texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_together(tokenizer, name, monkeypatch):
+    # Made-up texts: marks and white space at the edges of words, and more words than are remembered.
+    odd = ["", " ", "\n", "\tab cd\t", "\x01 a\x01b \x01", " a, b.", "a b \n", None,
+           "\u0301a \u0301b", "\u00a0x.", "(a\n(b 's 't", "\ta.", "a\t"]
+    texts = odd + [" ".join(f"w{chr(97 + k % 26)}{k * j}x" for k in range(300)) for j in range(1, 5)] + odd
+    encoder = WordEncoder(tokenizer(name))
+    encode, calls = encoder._encode, []
+    encoder._encode = lambda new: calls.append(len(new)) or encode(new)
+    monkeypatch.setattr(tokens, "MEMORY_WORDS", 500)
+    monkeypatch.setattr(tokens, "SLICE_CHARS", 2000)
+    assert [list(ids) for ids in encoder(texts)] == ids_of(tokenizer(name), texts)
+    assert sum(calls) < 100
+
+
 def test_token_files(docs, rows, nothing, tokenizer):
     path = tokenizer("word_bpe_49k.json")
     got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in tokenize_to_files(docs, path, end_id=1).collect()}
