@@ -16,7 +16,7 @@ from itertools import compress, repeat
 import numpy as np
 
 #: Words that a Python worker remembers before it forgets the rarer half, and their characters.
-MEMORY_WORDS, MEMORY_CHARS = 1_500_000, 24_000_000
+MEMORY_WORDS, MEMORY_CHARS = 1_000_000, 16_000_000
 
 #: Characters of text encoded at a time.
 SLICE_CHARS = 1_000_000
